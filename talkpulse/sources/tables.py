@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from talkpulse.schemas import ENVELOPE, TEXT_FILE
+from talkpulse.sources import fs
 
 SCHEMAS = {
     "session_messages": ENVELOPE,
@@ -45,4 +46,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    # A single file: watch its folder for that file name only.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
