@@ -27,12 +27,22 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one table with its declared schema."""
+    """Batch read of one table with its declared schema.
+
+    Parquet splits only at row-group boundaries; a small capture written as
+    one or two row groups would otherwise decode on one or two cores.  When
+    the scan yields fewer tasks than the cluster has cores, rows are spread
+    round-robin first.  Large inputs split into many tasks and skip this.
+    """
     reader = spark.read
     schema: T.StructType | None = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def stream_table(

@@ -21,8 +21,24 @@ MESSAGE_ID = ["partition", "offset"]
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
-    """One row per message: capture copies share ``(partition, offset)``."""
-    return df.dropDuplicates(MESSAGE_ID)
+    """One row per message: capture copies share ``(partition, offset)``.
+
+    Copies are identical rows, so after decoding to narrow typed columns a
+    plain ``distinct`` removes them: it groups on the columns themselves (a
+    hash aggregate without buffers), where ``dropDuplicates`` on the
+    position would carry every other column through a sort-based ``first``.
+    """
+    return df.distinct()
+
+
+def _parsed_once(messages: DataFrame, text: Column, schema) -> DataFrame:
+    """``messages`` plus ``j`` (the decoded struct) and ``ok`` (value is an object).
+
+    The parse sits below a one-row generator so that the optimizer cannot
+    push the validity filter below it and parse every value twice.
+    """
+    parsed, is_object = decode_object(text, schema)
+    return messages.select("*", F.inline(F.array(F.struct(parsed.alias("j"), is_object.alias("ok")))))
 
 
 def value_text(messages: DataFrame) -> Column:
@@ -36,26 +52,26 @@ def registrations(messages: DataFrame, unique: bool = True) -> DataFrame:
     trimmed); ``ts`` is ``reg_ts`` parsed as UTC and truncated to
     milliseconds, null when it is missing or unparseable.
     """
-    parsed, is_object = decode_object(value_text(messages), S.REGISTRATION_VALUE)
-    rows = messages.where(is_object).select(
+    decoded = _parsed_once(messages.select("partition", "offset", "timestamp", "value"), value_text(messages), S.REGISTRATION_VALUE)
+    rows = decoded.where("ok").select(
         "partition",
         "offset",
         "timestamp",
-        parsed["session_id"].alias("session_id"),
-        parsed["reg_ts"].alias("reg_ts"),
-        parse_event_time(parsed["reg_ts"]).alias("ts"),
+        F.col("j.session_id").alias("session_id"),
+        F.col("j.reg_ts").alias("reg_ts"),
+        parse_event_time(F.col("j.reg_ts")).alias("ts"),
     )
     return unique_messages(rows) if unique else rows
 
 
 def catalog_rows(messages: DataFrame, unique: bool = True) -> DataFrame:
     """Catalog rows: ``partition, offset, timestamp, id, date, speaker, title``."""
-    parsed, is_object = decode_object(value_text(messages), S.SESSION_VALUE)
-    rows = messages.where(is_object).select(
+    decoded = _parsed_once(messages.select("partition", "offset", "timestamp", "value"), value_text(messages), S.SESSION_VALUE)
+    rows = decoded.where("ok").select(
         "partition",
         "offset",
         "timestamp",
-        *[parsed[f].alias(f) for f in S.SESSION_FIELDS],
+        *[F.col(f"j.{f}").alias(f) for f in S.SESSION_FIELDS],
     )
     return unique_messages(rows) if unique else rows
 
