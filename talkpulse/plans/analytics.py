@@ -42,7 +42,7 @@ PROFILE_SEED = 7
 def talk_hour_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog talk with timed registrations: their count and the share in
     each UTC hour of the day."""
-    regs = inputs.registrations(spark, folder).where(
+    regs = inputs.registrations(spark, folder, ["session_id", "ts"]).where(
         F.col("session_id").isNotNull() & F.col("ts").isNotNull()
     )
     talks = inputs.catalog(spark, folder).where(F.col("id").isNotNull()).select(
@@ -106,7 +106,7 @@ def registration_forecast(
     zero), extended ``horizon_days`` past the last day and floored at zero.
     The fit needs only five sums per talk, so it is one aggregate.
     """
-    regs = inputs.registrations(spark, folder).where(
+    regs = inputs.registrations(spark, folder, ["session_id", "ts"]).where(
         F.col("session_id").isNotNull() & F.col("ts").isNotNull()
     )
     last_day = regs.agg(F.max(F.to_date("ts"))).scalar()

@@ -86,7 +86,7 @@ def changelog_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         "session_id", F.col("registrations").alias("changelog_count")
     )
     right = popularity_upsert_table(
-        inputs.registrations(spark, folder), inputs.catalog(spark, folder)
+        inputs.registrations(spark, folder, ["session_id"]), inputs.catalog(spark, folder)
     ).select("session_id", F.col("registrations").alias("recount"))
     both = left.withColumn("_l", F.lit(True)).join(
         right.withColumn("_r", F.lit(True)), "session_id", "full"

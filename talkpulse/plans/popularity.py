@@ -23,7 +23,7 @@ _BOTH = with_ctes(REGISTRATIONS_CTE, CATALOG_CTE)
 
 def sessions_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations per talk and attribute set; talks without any are absent."""
-    return P.popularity(inputs.registrations(spark, folder), inputs.catalog(spark, folder))
+    return P.popularity(inputs.registrations(spark, folder, ["session_id"]), inputs.catalog(spark, folder))
 
 
 # Count of joined pairs per talk and attribute set.
@@ -35,7 +35,7 @@ GROUP BY ALL"""
 
 def popularity_with_zero_counts(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`sessions_popularity`, listing catalog groups with no registrations as 0."""
-    n = P.registrations_per_talk(inputs.registrations(spark, folder))
+    n = P.registrations_per_talk(inputs.registrations(spark, folder, ["session_id"]))
     k = P.catalog_groups(inputs.catalog(spark, folder))
     joined = k.join(n, k["id"] == n["session_id"], "left")
     return joined.select(
@@ -75,7 +75,7 @@ FROM pop GROUP BY 1 HAVING count(*) >= 2"""
 def talks_without_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog ids no registration names, with their current attributes."""
     cur = P.current_catalog(inputs.catalog(spark, folder))
-    named = inputs.registrations(spark, folder).where(F.col("session_id").isNotNull())
+    named = inputs.registrations(spark, folder, ["session_id"]).where(F.col("session_id").isNotNull())
     ids = named.select(F.col("session_id").alias("id")).distinct()
     return cur.join(ids, "id", "left_anti").select("id", "date", "speaker", "title")
 
@@ -87,7 +87,7 @@ WHERE NOT EXISTS (SELECT 1 FROM registrations r WHERE r.session_id = c.id)"""
 
 
 def _orphans(spark: SparkSession, folder: str) -> DataFrame:
-    regs = inputs.registrations(spark, folder).where(F.col("session_id").isNotNull())
+    regs = inputs.registrations(spark, folder, ["session_id", "timestamp"]).where(F.col("session_id").isNotNull())
     ids = inputs.catalog(spark, folder).where(F.col("id").isNotNull()).select("id").distinct()
     return regs.join(ids, regs["session_id"] == ids["id"], "left_anti")
 
@@ -137,7 +137,7 @@ ON {_nid_sql("o.session_id")} = {_nid_sql("ids.id")}"""
 
 def late_talk_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations that arrived before their talk's first catalog message."""
-    regs = inputs.registrations(spark, folder).where(F.col("session_id").isNotNull())
+    regs = inputs.registrations(spark, folder, ["session_id", "timestamp"]).where(F.col("session_id").isNotNull())
     first = inputs.catalog(spark, folder).where(F.col("id").isNotNull()).groupBy("id").agg(
         F.min("timestamp").alias("first_published")
     )
@@ -161,7 +161,7 @@ WHERE r."timestamp" < f.fp GROUP BY 1"""
 
 def _per_talk_current(spark: SparkSession, folder: str) -> DataFrame:
     """Joined registrations per id with the id's current catalog row."""
-    n = P.registrations_per_talk(inputs.registrations(spark, folder))
+    n = P.registrations_per_talk(inputs.registrations(spark, folder, ["session_id"]))
     cur = P.current_catalog(inputs.catalog(spark, folder))
     return n.join(cur, n["session_id"] == cur["id"]).drop("id")
 
@@ -243,7 +243,7 @@ FROM per GROUP BY 1"""
 
 def _day_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations with a time, per id and UTC day of event time."""
-    regs = inputs.registrations(spark, folder).where(
+    regs = inputs.registrations(spark, folder, ["session_id", "ts"]).where(
         F.col("session_id").isNotNull() & F.col("ts").isNotNull()
     )
     return regs.groupBy("session_id", F.to_date("ts").alias("day")).agg(
@@ -321,7 +321,7 @@ FROM per"""
 
 def registrations_after_talk(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations whose event day is later than their talk's scheduled day."""
-    regs = inputs.registrations(spark, folder).where(
+    regs = inputs.registrations(spark, folder, ["session_id", "ts"]).where(
         F.col("session_id").isNotNull() & F.col("ts").isNotNull()
     )
     cur = P.current_catalog(inputs.catalog(spark, folder)).select(

@@ -144,7 +144,7 @@ def registration_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_registrations_per_talk(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations per talk per UTC event-time hour."""
-    regs = inputs.registrations(spark, folder).where(
+    regs = inputs.registrations(spark, folder, ["session_id", "ts"]).where(
         F.col("session_id").isNotNull() & F.col("ts").isNotNull()
     )
     return regs.groupBy("session_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(
@@ -160,7 +160,7 @@ FROM registrations WHERE session_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
 
 def first_last_registration(spark: SparkSession, folder: str) -> DataFrame:
     """First and last registration of each talk by event time and by arrival."""
-    regs = inputs.registrations(spark, folder).where(F.col("session_id").isNotNull())
+    regs = inputs.registrations(spark, folder, ["session_id", "ts", "timestamp"]).where(F.col("session_id").isNotNull())
     return regs.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("registrations"),
         F.min("ts").alias("first_ts"),
@@ -179,7 +179,7 @@ FROM registrations WHERE session_id IS NOT NULL GROUP BY 1"""
 
 def trending_talks(spark: SparkSession, folder: str) -> DataFrame:
     """Talk-days with at least twenty registrations and at least double the day before."""
-    regs = inputs.registrations(spark, folder).where(
+    regs = inputs.registrations(spark, folder, ["session_id", "ts"]).where(
         F.col("session_id").isNotNull() & F.col("ts").isNotNull()
     )
     daily = regs.groupBy("session_id", F.to_date("ts").alias("day")).agg(
@@ -217,7 +217,7 @@ def _lag_us(regs: DataFrame) -> DataFrame:
 
 def registration_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day: count, min, max and exact p50/p95/p99 of arrival lag (s)."""
-    lags = _lag_us(inputs.registrations(spark, folder))
+    lags = _lag_us(inputs.registrations(spark, folder, ["timestamp", "ts"]))
     basic = lags.groupBy("day").agg(
         F.count(F.lit(1)).alias("registrations"),
         (F.min("lag_us") / 1e6).alias("min_lag"),
@@ -294,7 +294,7 @@ def registration_bursts(spark: SparkSession, folder: str) -> DataFrame:
     minutes apart, so they always share a burst: the scan runs over one
     summary row per talk and bucket instead of over registrations.
     """
-    regs = inputs.registrations(spark, folder).where(
+    regs = inputs.registrations(spark, folder, ["session_id", "ts"]).where(
         F.col("session_id").isNotNull() & F.col("ts").isNotNull()
     )
     bucket = F.window("ts", "5 minutes").start
@@ -371,7 +371,7 @@ def running_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     a group whose attribute set the catalog holds ``k`` times turns the
     ``i``-th registration into the counts ``(i-1)*k+1 .. i*k``.
     """
-    regs = inputs.registrations(spark, folder).where(F.col("session_id").isNotNull())
+    regs = inputs.registrations(spark, folder, ["session_id", "timestamp"]).where(F.col("session_id").isNotNull())
     numbered = ordered.running_count(
         regs,
         keys=["session_id"],

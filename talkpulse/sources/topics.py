@@ -38,19 +38,28 @@ def _parsed_once(messages: DataFrame, text: Column, schema) -> DataFrame:
     push the validity filter below it and parse every value twice.
     """
     parsed, is_object = decode_object(text, schema)
-    return messages.select("*", F.inline(F.array(F.struct(parsed.alias("j"), is_object.alias("ok")))))
+    present = messages.where(messages["value"].isNotNull())
+    return present.select("*", F.inline(F.array(F.struct(parsed.alias("j"), is_object.alias("ok")))))
+
+
+def _narrow(rows: DataFrame, columns, unique: bool) -> DataFrame:
+    if columns is not None:
+        rows = rows.select(*MESSAGE_ID, *[c for c in columns if c not in MESSAGE_ID])
+    return unique_messages(rows) if unique else rows
 
 
 def value_text(messages: DataFrame) -> Column:
     return messages["value"].cast("string")
 
 
-def registrations(messages: DataFrame, unique: bool = True) -> DataFrame:
+def registrations(messages: DataFrame, unique: bool = True, columns=None) -> DataFrame:
     """Registrations: ``partition, offset, timestamp, session_id, reg_ts, ts``.
 
     ``session_id`` is the field's text (JSON numbers as decimal text, not
     trimmed); ``ts`` is ``reg_ts`` parsed as UTC and truncated to
-    milliseconds, null when it is missing or unparseable.
+    milliseconds, null when it is missing or unparseable.  ``columns``
+    narrows the rows (the message position is always kept) before copies
+    are removed, so the de-duplication shuffle carries only what is used.
     """
     decoded = _parsed_once(messages.select("partition", "offset", "timestamp", "value"), value_text(messages), S.REGISTRATION_VALUE)
     rows = decoded.where("ok").select(
@@ -61,10 +70,10 @@ def registrations(messages: DataFrame, unique: bool = True) -> DataFrame:
         F.col("j.reg_ts").alias("reg_ts"),
         parse_event_time(F.col("j.reg_ts")).alias("ts"),
     )
-    return unique_messages(rows) if unique else rows
+    return _narrow(rows, columns, unique)
 
 
-def catalog_rows(messages: DataFrame, unique: bool = True) -> DataFrame:
+def catalog_rows(messages: DataFrame, unique: bool = True, columns=None) -> DataFrame:
     """Catalog rows: ``partition, offset, timestamp, id, date, speaker, title``."""
     decoded = _parsed_once(messages.select("partition", "offset", "timestamp", "value"), value_text(messages), S.SESSION_VALUE)
     rows = decoded.where("ok").select(
@@ -73,7 +82,7 @@ def catalog_rows(messages: DataFrame, unique: bool = True) -> DataFrame:
         "timestamp",
         *[F.col(f"j.{f}").alias(f) for f in S.SESSION_FIELDS],
     )
-    return unique_messages(rows) if unique else rows
+    return _narrow(rows, columns, unique)
 
 
 def quarantine(messages: DataFrame, unique: bool = True) -> DataFrame:
