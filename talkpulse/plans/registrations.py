@@ -15,7 +15,7 @@ from talkpulse.operators.popularity import catalog_groups
 from talkpulse.operators.quantiles import exact_quantiles
 from talkpulse.plans import inputs
 from talkpulse.plans.sql_views import CATALOG_CTE, REGISTRATIONS_CTE, with_ctes
-from talkpulse.session import configure
+from talkpulse.session import configure, work_dir
 from talkpulse.sources import tables, topics
 
 _REGS = with_ctes(REGISTRATIONS_CTE)
@@ -33,13 +33,19 @@ SELECT "partition", "offset", "timestamp", session_id, reg_ts, ts FROM registrat
 
 
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Input messages of both topics whose value is present but not a JSON object."""
+    """Input messages of both topics whose value is present but not a JSON object.
+
+    They are written to their own table (with topic, partition and offset,
+    enough to find and replay them) and read back from it.
+    """
     configure(spark)
     parts = [
         topics.quarantine(tables.read_table(spark, folder, name))
         for name in ("registration_messages", "session_messages")
     ]
-    return parts[0].unionByName(parts[1])
+    target = work_dir(spark, "quarantine")
+    parts[0].unionByName(parts[1]).write.mode("append").parquet(target)
+    return spark.read.parquet(target).select("topic", "partition", "offset", "timestamp", "raw")
 
 
 # Non-null values of either input topic that are not JSON objects.
@@ -138,8 +144,25 @@ def canonical_registrations(regs: DataFrame) -> DataFrame:
 
 
 def registration_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid registrations republished as canonical JSON (full-precision time text)."""
-    return canonical_registrations(inputs.registrations(spark, folder))
+    """Valid registrations republished as canonical JSON (full-precision time text).
+
+    The messages are written keyless to a clean ``registrations`` envelope
+    folder, keeping each source message's partition and offset so a reader
+    can trace it; the folder is read back as the result.
+    """
+    clean = canonical_registrations(inputs.registrations(spark, folder))
+    target = work_dir(spark, "registrations-clean")
+    clean.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(S.TOPIC_REGISTRATIONS).alias("topic"),
+        "partition",
+        "offset",
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestamp_type"),
+    ).write.mode("append").parquet(target)
+    published = spark.read.parquet(target)
+    return published.select("partition", "offset", F.col("value").cast("string").alias("value"))
 
 
 def hourly_registrations_per_talk(spark: SparkSession, folder: str) -> DataFrame:

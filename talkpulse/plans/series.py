@@ -26,7 +26,9 @@ _CL = with_ctes(CHANGELOG_CTE)
 def land_history(spark: SparkSession, folder: str, history_dir: str | None = None) -> DataFrame:
     """Write the changelog's labelled entries to a day-partitioned table and read it back."""
     target = history_dir or work_dir(spark, "history")
-    history_entries(inputs.changelog(spark, folder)).write.mode("append").partitionBy("day").parquet(target)
+    entries = history_entries(inputs.changelog(spark, folder))
+    # Let AQE size the files per day instead of writing one per task and day.
+    entries.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
     return spark.read.parquet(target)
 
 
