@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talkpulse.operators.popularity import current_catalog
+from talkpulse.operators.skew import salted_join
 from talkpulse.plans import inputs
 
 SAMPLE_FRACTION = 0.01
@@ -25,7 +26,7 @@ def registration_sample_per_title(
     """
     regs = inputs.registrations(spark, folder).where(F.col("session_id").isNotNull())
     cur = current_catalog(inputs.catalog(spark, folder)).select("id", "title", "speaker")
-    joined = regs.join(cur, regs["session_id"] == cur["id"]).drop("id")
+    joined = salted_join(regs, cur, "session_id", "id").drop("id")
     drawn = joined.withColumn("u", F.rand(seed))
     cols = ["title", "session_id", "speaker", "partition", "offset", "timestamp", "reg_ts", "ts"]
     first = drawn.groupBy("title").agg(F.min_by(F.struct(*cols[1:], "u"), "u").alias("r")).select(

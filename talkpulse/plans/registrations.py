@@ -13,6 +13,7 @@ from talkpulse.functions.times import parse_event_time_exact
 from talkpulse.operators import ordered
 from talkpulse.operators.popularity import catalog_groups
 from talkpulse.operators.quantiles import exact_quantiles
+from talkpulse.operators.skew import salted_join
 from talkpulse.plans import inputs
 from talkpulse.plans.sql_views import CATALOG_CTE, REGISTRATIONS_CTE, with_ctes
 from talkpulse.session import configure, work_dir
@@ -403,7 +404,7 @@ def running_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
         out="i",
     )
     groups = catalog_groups(inputs.catalog(spark, folder))
-    joined = numbered.join(groups, numbered["session_id"] == groups["id"])
+    joined = salted_join(numbered, groups, "session_id", "id")
     pairs = joined.withColumn("j", F.explode(F.sequence(F.lit(1), F.col("k").cast("int"))))
     return pairs.select(
         "session_id",

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkpulse.functions.json_values import encode_object
-from talkpulse.operators.popularity import GROUP, current_catalog
+from talkpulse.operators.popularity import current_catalog
 from talkpulse.schemas import POPULARITY_COLUMNS
 from talkpulse.session import configure, work_dir
 from talkpulse.sources import tables, topics
@@ -148,16 +148,27 @@ def read_live_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def popularity_static_catalog_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Registrations streamed against a fixed catalog (current row per id), counted per talk."""
+    """Registrations streamed against a fixed catalog (current row per id), counted per talk.
+
+    The stream keeps only a count per id; each micro-batch joins the ids it
+    changed to the fixed catalog, so the join sees one row per talk however
+    hot a talk is.  Ids without a catalog row are never written.
+    """
     configure(spark)
     prefer_rocksdb(spark)
     cur = current_catalog(topics.catalog_rows(tables.read_table(spark, folder, "session_messages")))
     cur = cur.select("id", "date", "title", "speaker")
-    regs = topics.registrations(tables.stream_table(spark, folder, "registration_messages"))
-    joined = regs.join(cur, regs["session_id"] == cur["id"])
-    counts = joined.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("registrations"))
+    regs = topics.registrations(tables.stream_table(spark, folder, "registration_messages"), columns=["session_id"])
+    counts = regs.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("registrations")
+    )
+
+    def with_talk(batch: DataFrame, batch_id: int) -> DataFrame:
+        joined = batch.join(cur, batch["session_id"] == cur["id"])
+        return joined.select(*POPULARITY_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+
     out = work_dir(spark, "static-catalog-popularity")
-    sink = BatchTableSink(f"{out}/table", lambda b, i: b.withColumn("batch_id", F.lit(i)))
+    sink = BatchTableSink(f"{out}/table", with_talk)
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
     rows = spark.read.parquet(sink.path)
     return latest_per_key(rows, ["session_id"]).select(*POPULARITY_COLUMNS)

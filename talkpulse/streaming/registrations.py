@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkpulse.operators.popularity import ARRIVAL
+from talkpulse.operators.skew import SALT, salt_dimension, salt_events
 from talkpulse.session import configure, work_dir
 from talkpulse.sources import tables, topics
 from talkpulse.streaming.runner import BatchTableSink, latest_per_key, prefer_rocksdb, run_available
@@ -39,7 +40,10 @@ def enriched_registrations_stream(spark: SparkSession, folder: str) -> DataFrame
         "title",
         "speaker",
     )
-    pairs = regs.join(cats, regs["session_id"] == cats["id"]).drop("id")
+    # Salted so that a hot talk's events spread over several state partitions.
+    r = salt_events(regs, by=F.xxhash64(F.col("reg_partition"), F.col("reg_offset")))
+    c = salt_dimension(cats)
+    pairs = r.join(c, (r["session_id"] == c["id"]) & (r[SALT] == c[SALT])).drop("id", SALT)
     out = work_dir(spark, "enriched-registrations")
     writer = pairs.writeStream.format("parquet").option("path", f"{out}/table")
     run_available(writer, f"{out}/checkpoint")
