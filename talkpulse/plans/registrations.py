@@ -400,7 +400,8 @@ def running_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
         regs,
         keys=["session_id"],
         order=["timestamp", "partition", "offset"],
-        bucket=F.date_trunc("second", "timestamp"),
+        # A task holds one minute of one talk's arrivals at most.
+        bucket=F.date_trunc("minute", "timestamp"),
         out="i",
     )
     groups = catalog_groups(inputs.catalog(spark, folder))

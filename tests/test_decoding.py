@@ -63,6 +63,7 @@ def test_csv_scan_matches_python_reader_on_every_file(spark, tmp_path):
 
 
 def test_message_values(spark):
+    # Made up for the test: well-formed, malformed, empty and non-object values.
     rows = [
         registration("1", "2024-11-03 10:00:00.123456", offset=0),
         envelope('{"session_id":7,"z":1}', offset=1),

@@ -13,7 +13,8 @@ from talkpulse.streaming.runner import BatchTableSink
 from tests.conftest import normalise
 from tests.helpers import BASE, at, new_folder, registration, session, write_table
 
-# Catalog rows and events of the two-stream count, one list per batch.
+# Catalog rows and events of the two-stream count, one list per batch; made up
+# for the test, including a bad time ("junk"), a null id and unmatched ids.
 BATCHES = [
     (
         [("1", "3.3.25", "A", "Streams"), ("2", "10.3.25", "A", "Tables"), ("3", "17.3.25", "B", "Quiet"), ("5", "7.4.25", None, "Streams")],
