@@ -127,3 +127,72 @@ k AS (SELECT *, lag(n) OVER w AS pn, lag(line IS NULL) OVER w AS pt FROM n
       WINDOW w AS (PARTITION BY session_id ORDER BY "partition", "offset"))
 SELECT session_id, "partition", "offset", "timestamp", pn AS previous, n AS registrations
 FROM k WHERE n IS NOT NULL AND pn IS NOT NULL AND NOT pt AND n < pn"""
+
+
+def _reconcile_sql() -> str:
+    from talkpulse.plans.sql_views import CATALOG_CTE, REGISTRATIONS_CTE
+
+    return with_ctes(CHANGELOG_CTE, REGISTRATIONS_CTE, CATALOG_CTE) + """
+, last AS (SELECT * FROM changelog WHERE session_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY "partition" DESC, "offset" DESC) = 1),
+lt AS (SELECT session_id, CASE WHEN obj IS NOT NULL THEN json_extract_string(obj, '$.registrations') END AS rt
+       FROM last WHERE line IS NOT NULL),
+l AS (SELECT session_id, coalesce(try_cast(rt AS BIGINT),
+                CASE WHEN isfinite(try_cast(rt AS DOUBLE)) AND try_cast(rt AS DOUBLE) = floor(try_cast(rt AS DOUBLE))
+                     THEN try_cast(rt AS DOUBLE)::BIGINT END) AS c FROM lt),
+g AS (SELECT id, "date", title, speaker, count(*) AS k, max(("timestamp", "partition", "offset")) AS latest
+      FROM catalog WHERE id IS NOT NULL GROUP BY ALL),
+kept AS (SELECT * FROM g QUALIFY row_number() OVER (PARTITION BY id ORDER BY latest DESC) = 1),
+n AS (SELECT session_id, count(*) AS n FROM registrations WHERE session_id IS NOT NULL GROUP BY 1),
+r AS (SELECT n.session_id, n.n * kept.k AS c FROM n JOIN kept ON n.session_id = kept.id)
+SELECT coalesce(l.session_id, r.session_id) AS session_id, l.c AS changelog_count, r.c AS recount,
+       CASE WHEN r.session_id IS NULL THEN 'changelog_only' WHEN l.session_id IS NULL THEN 'recount_only'
+            ELSE 'differs' END AS status
+FROM l FULL OUTER JOIN r ON l.session_id = r.session_id
+WHERE l.session_id IS NULL OR r.session_id IS NULL OR l.c IS DISTINCT FROM r.c"""
+
+
+# Talks where the compacted changelog and a recount from the input topics disagree.
+CHANGELOG_RECONCILE_SQL = _reconcile_sql()
+
+
+def changelog_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the published changelog trails the registrations, per talk.
+
+    For every catalog talk with registrations: the arrival time of its newest
+    registration, the time of the newest changelog record for its key, and
+    ``lag_s``, the first minus the second in seconds (positive when the
+    changelog has not caught up; null when the key was never published).
+    """
+    from talkpulse.functions.times import seconds_between
+
+    regs = inputs.registrations(spark, folder, ["session_id", "timestamp"]).where(F.col("session_id").isNotNull())
+    ids = inputs.catalog(spark, folder, ["id"]).where(F.col("id").isNotNull()).select("id").distinct()
+    last_reg = regs.groupBy("session_id").agg(F.max("timestamp").alias("last_registration"))
+    last_reg = last_reg.join(ids, last_reg["session_id"] == ids["id"], "left_semi")
+    last_rec = inputs.changelog(spark, folder).where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.max("timestamp").alias("last_changelog")
+    )
+    joined = last_reg.join(last_rec, "session_id", "left")
+    return joined.select(
+        "session_id",
+        "last_registration",
+        "last_changelog",
+        seconds_between(F.col("last_registration"), F.col("last_changelog")).alias("lag_s"),
+    )
+
+
+def _freshness_sql() -> str:
+    from talkpulse.plans.sql_views import CATALOG_CTE, REGISTRATIONS_CTE
+
+    return with_ctes(CHANGELOG_CTE, REGISTRATIONS_CTE, CATALOG_CTE) + """
+, lr AS (SELECT session_id, max("timestamp") AS last_registration FROM registrations
+         WHERE session_id IN (SELECT id FROM catalog WHERE id IS NOT NULL) GROUP BY 1),
+lc AS (SELECT session_id, max("timestamp") AS last_changelog FROM changelog WHERE session_id IS NOT NULL GROUP BY 1)
+SELECT lr.session_id, lr.last_registration, lc.last_changelog,
+       (epoch_us(lr.last_registration) - epoch_us(lc.last_changelog)) / 1e6 AS lag_s
+FROM lr LEFT JOIN lc USING (session_id)"""
+
+
+# Newest registration arrival against the newest changelog record, per catalog talk.
+CHANGELOG_FRESHNESS_SQL = _freshness_sql()

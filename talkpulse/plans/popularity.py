@@ -344,3 +344,34 @@ SELECT r.session_id, cur.talk_day, count(*) AS "after", max(r.ts) AS last_ts
 FROM registrations r JOIN cur ON r.session_id = cur.id
 WHERE r.ts IS NOT NULL AND cur.talk_day IS NOT NULL AND r.ts::DATE > cur.talk_day
 GROUP BY 1, 2"""
+
+
+def talk_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each talk's share of the day's joined registrations and its change from the day before.
+
+    Days are UTC event-time days; registrations join the current catalog row
+    of their id, and those without a time are left out.  ``share`` is the
+    talk's count over all joined registrations of that day; ``change`` is the
+    share minus the talk's share on the previous calendar day (null when it
+    had none).  Both sides are per-talk-per-day aggregates, so no day or talk
+    is ever gathered into one task.
+    """
+    per = _day_counts_current(spark, folder).select("session_id", "day", "n")
+    totals = per.groupBy("day").agg(F.sum("n").alias("total"))
+    shares = per.join(totals, "day").select(
+        "session_id", "day", F.col("n").alias("registrations"), (F.col("n") / F.col("total")).alias("share")
+    )
+    prev = shares.select("session_id", F.date_add("day", 1).alias("day"), F.col("share").alias("prev_share"))
+    return shares.join(prev, ["session_id", "day"], "left").select(
+        "session_id", "day", "registrations", "share", (F.col("share") - F.col("prev_share")).alias("change")
+    )
+
+
+# Share of each day's joined registrations per talk, and change from the previous day.
+TALK_SHARE_BY_DAY_SQL = _BOTH + """
+, per AS (SELECT r.session_id, r.ts::DATE AS day, count(*) AS n
+          FROM registrations r JOIN current_catalog c ON r.session_id = c.id
+          WHERE r.ts IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT session_id, day, n, n / sum(n) OVER (PARTITION BY day) AS share FROM per)
+SELECT a.session_id, a.day, a.n AS registrations, a.share, a.share - b.share AS change
+FROM s a LEFT JOIN s b ON a.session_id = b.session_id AND b.day = a.day - 1"""
