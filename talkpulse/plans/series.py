@@ -32,6 +32,24 @@ def land_history(spark: SparkSession, folder: str, history_dir: str | None = Non
     return spark.read.parquet(target)
 
 
+def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
+    """A history table written by :func:`land_history` or the history stream."""
+    return spark.read.parquet(history_dir)
+
+
+def title_series(
+    entries: DataFrame,
+    start: datetime | str | None = None,
+    end: datetime | str | None = None,
+    step_s: int = 300,
+    lookback_s: int = 1800,
+) -> DataFrame:
+    """``t, title, value`` over labelled history entries."""
+    pts = S.samples(S.history_window(entries, start, end, lookback_s))
+    points = S.last_over_time(pts, SERIES_KEY, step_s, lookback_s, start, end)
+    return S.sum_by(points, ["title"]).select("t", "title", "value")
+
+
 def popularity_over_time(
     spark: SparkSession,
     folder: str,
@@ -42,11 +60,11 @@ def popularity_over_time(
 ) -> DataFrame:
     """``t, title, value``: summed newest counts per title at each step instant.
 
-    Defaults cover the whole history with a five-minute step.
+    Lands the changelog as history first; defaults cover the whole history
+    with a five-minute step.  A dashboard reading a maintained history calls
+    :func:`title_series` on :func:`read_history` instead.
     """
-    entries = land_history(spark, folder)
-    points = S.last_over_time(S.samples(entries), SERIES_KEY, step_s, lookback_s, start, end)
-    return S.sum_by(points, ["title"]).select("t", "title", "value")
+    return title_series(land_history(spark, folder), start, end, step_s, lookback_s)
 
 
 # Grid of 5-minute instants; newest sample per series in (t - 30 min, t]; sum by title.
@@ -70,7 +88,7 @@ def popularity_series_by_talk(
     lookback_s: int = 1800,
 ) -> DataFrame:
     """``t, session_id, date, title, speaker, value``: each talk's newest count per instant."""
-    entries = land_history(spark, folder)
+    entries = S.history_window(land_history(spark, folder), start, end, lookback_s)
     points = S.last_over_time(S.samples(entries), SERIES_KEY, step_s, lookback_s, start, end)
     return S.sum_by(points, ["session_id", "date", "title", "speaker"]).select(
         "t", "session_id", "date", "title", "speaker", "value"

@@ -62,3 +62,16 @@ def test_range_query_fixture(spark):
     ])
     inst = normalise([tuple(r) for r in series_at_instant(spark, folder, at=t(30)).collect()])
     assert inst == normalise([(t(30), "Streams", 4.0), (t(30), "Tables", 4.0)])
+
+
+def test_range_equals_slice_of_full_series_and_prunes_days(spark):
+    from tests.conftest import data_dir
+    from talkpulse.plans import series
+
+    history = series.land_history(spark, data_dir("sf0.01"))
+    full = normalise([tuple(r) for r in series.title_series(history).collect()])
+    part = series.title_series(history, "2026-03-01 00:00:00", "2026-03-02 00:00:00")
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThan(ts," in plan
+    want = [r for r in full if datetime(2026, 3, 1) <= r[0] <= datetime(2026, 3, 2)]
+    assert normalise([tuple(r) for r in part.collect()]) == want
