@@ -90,10 +90,18 @@ def _inputs(spark: SparkSession, folder: str, max_files: int | None = None) -> t
     return regs, cats
 
 
-def run_upsert_job(spark: SparkSession, folder: str, out_dir: str, max_files: int | None = None) -> BatchTableSink:
-    """Run the upsert job over everything available; the changelog lands in ``out_dir``.
-
-    Reusing ``out_dir`` resumes from its checkpoint.
+def run_upsert_job(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    max_files: int | None = None,
+    every: str | None = None,
+) -> BatchTableSink:
+    """Run the upsert job; the changelog lands in ``<out_dir>/changelog``.
+
+    Reusing ``out_dir`` resumes from its checkpoint.  By default the job
+    processes what is available and stops; with ``every`` it keeps running
+    on that trigger (stop it through ``spark.streams``).
     """
     regs, cats = _inputs(spark, folder, max_files)
     sink = BatchTableSink(
@@ -101,7 +109,7 @@ def run_upsert_job(spark: SparkSession, folder: str, out_dir: str, max_files: in
         lambda batch, batch_id: upsert_records(batch).withColumn("batch_id", F.lit(batch_id)),
     )
     query = per_talk_state(regs, cats).writeStream.outputMode("update").foreachBatch(sink)
-    run_available(query, f"{out_dir}/checkpoint")
+    run_available(query, f"{out_dir}/checkpoint", "popularity-upsert", every)
     return sink
 
 

@@ -21,15 +21,27 @@ def prefer_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE, ROCKSDB)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Process everything available now (in one or more micro-batches), then stop.
-
-    The same checkpoint resumes from the saved offsets and state next time.
+def run_available(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    name: str | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query on ``checkpoint``.
+
+    By default it processes everything available now (in one or more
+    micro-batches) and stops; the same checkpoint resumes from the saved
+    offsets and state next time.  With ``every`` (say ``"30 seconds"``) it
+    keeps running on that processing-time trigger and the running query is
+    returned to the caller.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     if name:
         w = w.queryName(name)
     query = w.start()
+    if every:
+        return query
     query.awaitTermination()
     error = query.exception()
     if error is not None:

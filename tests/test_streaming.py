@@ -128,3 +128,14 @@ def test_minute_counts_drop_only_rows_behind_the_watermark(spark):
     rows = {(r.minute_start.minute, r.registrations) for r in watermarked_minute_counts(spark, folder).collect()}
     assert (2, 1) in rows
     assert all(m != 5 for m, _ in rows)
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark):
+    from tests.conftest import data_dir
+
+    job = new_folder()
+    sink = SP.run_upsert_job(spark, data_dir("sf0.001"), job, every="1 second")
+    query = [q for q in spark.streams.active if q.name == "popularity-upsert"][0]
+    query.processAllAvailable()
+    query.stop()
+    assert spark.read.parquet(sink.path).count() > 0
