@@ -196,3 +196,18 @@ FROM lr LEFT JOIN lc USING (session_id)"""
 
 # Newest registration arrival against the newest changelog record, per catalog talk.
 CHANGELOG_FRESHNESS_SQL = _freshness_sql()
+
+
+# Entries per day and distinct label sets (the same entries as the history table).
+LABEL_STREAM_CARDINALITY_SQL = _CL + """
+, e AS (SELECT "timestamp"::DATE AS day,
+               list_sort(list_filter([{'k': 'topic', 'v': topic}, {'k': 'partition', 'v': "partition"::VARCHAR},
+                   {'k': 'message_key', 'v': key_text}, {'k': 'group', 'v': 'talkpulse-history'},
+                   {'k': 'session_id', 'v': json_extract_string(obj, '$.session_id')},
+                   {'k': 'date', 'v': json_extract_string(obj, '$.date')},
+                   {'k': 'speaker', 'v': json_extract_string(obj, '$.speaker')},
+                   {'k': 'title', 'v': json_extract_string(obj, '$.title')},
+                   {'k': 'registrations', 'v': json_extract_string(obj, '$.registrations')}],
+                   lambda x: x.v IS NOT NULL)) AS labels
+        FROM changelog)
+SELECT day, count(*) AS entries, count(DISTINCT labels) AS streams FROM e GROUP BY 1"""

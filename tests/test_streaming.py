@@ -139,3 +139,16 @@ def test_continuous_trigger_keeps_running_until_stopped(spark):
     query.processAllAvailable()
     query.stop()
     assert spark.read.parquet(sink.path).count() > 0
+
+
+def test_series_stream_emits_only_final_batch_points(spark):
+    from talkpulse.plans.series import popularity_over_time
+    from talkpulse.streaming.history import popularity_series_stream
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    batch = {(r.t, r.title): r.value for r in popularity_over_time(spark, folder).collect()}
+    stream = popularity_series_stream(spark, folder).collect()
+    assert stream
+    for r in stream:
+        assert abs(batch[(r.t, r.title)] - r.value) < 1e-9
