@@ -2,7 +2,10 @@
 
 Spark's Kafka source yields the envelope columns the captured tables carry
 (``timestampType`` is renamed to ``timestamp_type``), and its sink takes
-``key``/``value`` columns, so every job here runs unchanged against a broker.
+``key``/``value`` columns, so every job here runs unchanged against a broker; for example
+``run_upsert_stream(stream_topic(spark, b, "registrations"),
+stream_topic(spark, b, "sessions"), out_dir, unique=False)`` in
+:mod:`talkpulse.streaming.popularity`.
 The connector jar (``spark-sql-kafka-0-10``) must be on the classpath; this
 module only builds the documented options.
 """

@@ -90,20 +90,24 @@ def _inputs(spark: SparkSession, folder: str, max_files: int | None = None) -> t
     return regs, cats
 
 
-def run_upsert_job(
-    spark: SparkSession,
-    folder: str,
+def run_upsert_stream(
+    registration_messages: DataFrame,
+    session_messages: DataFrame,
     out_dir: str,
-    max_files: int | None = None,
     every: str | None = None,
+    unique: bool = True,
 ) -> BatchTableSink:
-    """Run the upsert job; the changelog lands in ``<out_dir>/changelog``.
+    """The upsert job over any two envelope streams (file captures or Kafka).
 
-    Reusing ``out_dir`` resumes from its checkpoint.  By default the job
-    processes what is available and stops; with ``every`` it keeps running
-    on that trigger (stop it through ``spark.streams``).
+    ``unique`` removes capture copies (rows sharing partition and offset),
+    which costs state for every message position; a broker source delivers
+    each offset once and can pass ``False``.
     """
-    regs, cats = _inputs(spark, folder, max_files)
+    spark = registration_messages.sparkSession
+    configure(spark)
+    prefer_rocksdb(spark)
+    regs = topics.registrations(registration_messages, unique=unique, columns=["session_id"])
+    cats = topics.catalog_rows(session_messages, unique=unique)
     sink = BatchTableSink(
         f"{out_dir}/changelog",
         lambda batch, batch_id: upsert_records(batch).withColumn("batch_id", F.lit(batch_id)),
@@ -113,6 +117,29 @@ def run_upsert_job(
     return sink
 
 
+def run_upsert_job(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    max_files: int | None = None,
+    every: str | None = None,
+) -> BatchTableSink:
+    """Run the upsert job on the topic captures in ``folder``.
+
+    The changelog lands in ``<out_dir>/changelog``; reusing ``out_dir``
+    resumes from its checkpoint.  By default the job processes what is
+    available and stops; with ``every`` it keeps running on that trigger
+    (stop it through ``spark.streams``).
+    """
+    configure(spark)
+    return run_upsert_stream(
+        tables.stream_table(spark, folder, "registration_messages", max_files),
+        tables.stream_table(spark, folder, "session_messages", max_files),
+        out_dir,
+        every,
+    )
+
+
 def changelog_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """The table the written upsert changelog stands for (last record per key)."""
     rows = spark.read.parquet(changelog_dir)
