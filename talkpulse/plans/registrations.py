@@ -77,7 +77,9 @@ def _issue_flags(spark: SparkSession, folder: str, name: str) -> DataFrame:
     parsed, is_object = decode_object(text, schema)
     keys = F.json_object_keys(text)
     extra = F.size(F.array_except(keys, F.array(*[F.lit(f) for f in declared]))) > 0
-    numeric = text.rlike(r'"' + key + r'"\s*:\s*-?[0-9]')
+    # The JSON type of the top-level key field, read through a VARIANT.
+    key_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant"))
+    numeric = F.coalesce(key_type.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"), F.lit(False))
     if name == "registration_messages":
         bad_time = is_object & parse_event_time_exact(parsed["reg_ts"]).isNull()
     else:

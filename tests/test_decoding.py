@@ -127,3 +127,26 @@ def test_log_lines_and_glob(spark):
         ("/var/log/h/syslog", 2, ""),
         ("/var/log/h/syslog", 3, "b"),
     ]
+
+
+def test_validation_report_reads_top_level_fields_only(spark):
+    from talkpulse.plans.registrations import message_validation_report
+    from tests.helpers import new_folder, session, write_table
+
+    folder = new_folder()
+    # Made up for the test: a numeric id, a nested id inside an extra field, a bad time.
+    write_table(spark, folder, "registration_messages", [
+        envelope('{"session_id": 7, "reg_ts": "2026-03-01 10:00:00"}', offset=0),
+        envelope('{"client": {"session_id": 5}, "session_id": "5", "reg_ts": "2026-03-01 10:00:00"}', offset=1),
+        envelope('{"session_id": "6", "reg_ts": "junk"}', offset=2),
+        envelope('{"session_id": "6", "reg_ts": "junk"}', offset=2),
+    ])
+    write_table(spark, folder, "session_messages", [session("1", "1.1.26", "A", "T", offset=0)])
+    got = {(r.topic, r.issue): r.messages for r in message_validation_report(spark, folder).collect()}
+    assert got == {
+        ("registrations", "numeric_key"): 1,
+        ("registrations", "extra_fields"): 1,
+        ("registrations", "bad_time"): 1,
+        ("registrations", "capture_copy"): 1,
+        ("sessions", "ok"): 1,
+    }
