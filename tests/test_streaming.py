@@ -152,3 +152,23 @@ def test_series_stream_emits_only_final_batch_points(spark):
     assert stream
     for r in stream:
         assert abs(batch[(r.t, r.title)] - r.value) < 1e-9
+
+
+def test_upsert_stream_is_independent_of_arrival_order(spark):
+    from talkpulse.streaming import replay
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    want = normalise([tuple(r) for r in P.popularity_upsert_table(
+        inputs.registrations(spark, folder), inputs.catalog(spark, folder)).collect()])
+    base = new_folder()
+    names = ("registration_messages", "session_messages")
+    staged = {n: replay.stage_slices(spark, folder, n, f"{base}/staging", 3) for n in names}
+    sink = None
+    for i in reversed(range(3)):
+        for n in names:
+            if i < len(staged[n]):
+                replay.land_slice(spark, n, staged[n][i], f"{base}/landing")
+        sink = SP.run_upsert_job(spark, f"{base}/landing", f"{base}/job")
+    got = normalise([tuple(r) for r in SP.changelog_table(spark, sink.path).collect()])
+    assert got == want
