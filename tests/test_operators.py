@@ -102,3 +102,30 @@ def test_frequent_items_bound(spark):
     for i, e in est.items():
         assert exact[i] - slack <= e <= exact[i]
     assert all(i in est for i, c in exact.items() if c > slack)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    samples=st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 7200), st.integers(0, 99)), min_size=1, max_size=40),
+    step=st.sampled_from([60, 120, 300, 420]),
+    lookback=st.sampled_from([300, 600, 1000, 1800]),
+)
+def test_last_over_time_matches_brute_force(spark, samples, step, lookback):
+    from talkpulse.operators.series import last_over_time
+
+    rows = [(k, T0 + timedelta(seconds=s), i, float(v)) for i, (k, s, v) in enumerate(samples)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, seq long, value double")
+    got = {(r.t, r.k): r.value for r in last_over_time(df, ["k"], step, lookback).collect()}
+    epoch = datetime(1970, 1, 1)
+    want = {}
+    lo = min(r[1] for r in rows) - timedelta(seconds=step)
+    hi = max(r[1] for r in rows) + timedelta(seconds=lookback + step)
+    n = int((lo - epoch).total_seconds()) // step
+    t = epoch + timedelta(seconds=n * step)
+    while t <= hi:
+        for k in {r[0] for r in rows}:
+            inside = [r for r in rows if r[0] == k and t - timedelta(seconds=lookback) < r[1] <= t]
+            if inside:
+                want[(t, k)] = max(inside, key=lambda r: (r[1], r[2]))[3]
+        t += timedelta(seconds=step)
+    assert got == want
