@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from talkpulse.schemas import ENVELOPE, TEXT_FILE
 from talkpulse.sources import fs
 
+SPREAD_BYTES_PER_TASK = 1 << 20
+
 SCHEMAS = {
     "session_messages": ENVELOPE,
     "registration_messages": ENVELOPE,
@@ -29,10 +31,12 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one table with its declared schema.
 
-    Parquet splits only at row-group boundaries; a small capture written as
-    one or two row groups would otherwise decode on one or two cores.  When
-    the scan yields fewer tasks than the cluster has cores, rows are spread
-    round-robin first.  Large inputs split into many tasks and skip this.
+    Parquet splits only at row-group boundaries; a capture written as one or
+    two large row groups would otherwise decode on one or two cores.  When
+    the scan yields fewer tasks than the cluster has cores and each task
+    would read more than ``SPREAD_BYTES_PER_TASK``, rows are spread
+    round-robin first.  Large inputs split into many tasks and tiny ones are
+    not worth a shuffle, so both skip this.
     """
     reader = spark.read
     schema: T.StructType | None = SCHEMAS.get(name)
@@ -40,7 +44,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(folder, name))
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    tasks = df.rdd.getNumPartitions()
+    if tasks < cores and fs.size_bytes(spark, table_path(folder, name)) > SPREAD_BYTES_PER_TASK * tasks:
         df = df.repartition(cores)
     return df
 
