@@ -12,10 +12,10 @@ from talkpulse.sources import tables, topics
 from talkpulse.streaming.runner import BatchTableSink, latest_per_key, prefer_rocksdb, run_available
 
 
-def _registrations(spark: SparkSession, folder: str) -> DataFrame:
+def _registrations(spark: SparkSession, folder: str, unique: bool = True) -> DataFrame:
     configure(spark)
     prefer_rocksdb(spark)
-    return topics.registrations(tables.stream_table(spark, folder, "registration_messages"))
+    return topics.registrations(tables.stream_table(spark, folder, "registration_messages"), unique=unique)
 
 
 def enriched_registrations_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +60,9 @@ def streaming_registration_dedup(spark: SparkSession, folder: str) -> DataFrame:
     seen and written again only if an earlier copy turns up later (possible
     when captured files arrive out of order), so the final table is exact.
     """
-    regs = _registrations(spark, folder).where(
+    # Copies carry the same arrival key, so they cannot change the earliest
+    # message of a pair: no per-message state is needed here.
+    regs = _registrations(spark, folder, unique=False).where(
         F.col("session_id").isNotNull() & F.col("reg_ts").isNotNull()
     )
     first = F.min_by(F.struct("ts", "partition", "offset", "timestamp"), F.struct(*ARRIVAL))
