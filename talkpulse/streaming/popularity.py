@@ -177,9 +177,20 @@ def live_popularity_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_live_table(spark, sink.path)
 
 
-def read_live_table(spark: SparkSession, table_dir: str) -> DataFrame:
+LIVE_VIEW = "live_popularity"
+
+
+def read_live_table(spark: SparkSession, table_dir: str, view: str | None = LIVE_VIEW) -> DataFrame:
+    """The live table as of the last committed micro-batch, also registered as a view.
+
+    Other readers of the session can query it by name, e.g.
+    ``spark.sql("SELECT * FROM live_popularity ORDER BY registrations DESC")``.
+    """
     rows = spark.read.parquet(table_dir)
-    return latest_per_key(rows, ["session_id"]).select(*POPULARITY_COLUMNS)
+    table = latest_per_key(rows, ["session_id"]).select(*POPULARITY_COLUMNS)
+    if view:
+        table.createOrReplaceTempView(view)
+    return table
 
 
 def popularity_static_catalog_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -172,3 +172,29 @@ def test_upsert_stream_is_independent_of_arrival_order(spark):
         sink = SP.run_upsert_job(spark, f"{base}/landing", f"{base}/job")
     got = normalise([tuple(r) for r in SP.changelog_table(spark, sink.path).collect()])
     assert got == want
+
+
+def test_history_stream_survives_restarts_without_repeats(spark):
+    from talkpulse.plans.changelog import changelog_history_batch
+    from talkpulse.streaming import replay
+    from talkpulse.streaming.history import HISTORY_COLUMNS, run_history_job
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    base = new_folder()
+    staged = replay.stage_slices(spark, folder, "popularity_changelog", f"{base}/staging", 3)
+    table = None
+    for f in staged:
+        replay.land_slice(spark, "popularity_changelog", f, f"{base}/landing")
+        table = run_history_job(spark, f"{base}/landing", f"{base}/history")
+    run_history_job(spark, f"{base}/landing", f"{base}/history")
+    got = normalise([tuple(r) for r in spark.read.parquet(table).select(*HISTORY_COLUMNS).collect()])
+    want = normalise([tuple(r) for r in changelog_history_batch(spark, folder).select(*HISTORY_COLUMNS).collect()])
+    assert got == want
+
+
+def test_live_table_is_queryable_by_name(spark):
+    from tests.conftest import data_dir
+
+    SP.live_popularity_table(spark, data_dir("sf0.001"))
+    assert spark.sql(f"SELECT count(*) AS n FROM {SP.LIVE_VIEW}").first().n > 0
