@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from talkpulse import schemas as S
 from talkpulse.functions.json_values import decode_object, encode_object
-from talkpulse.functions.times import format_event_time, seconds_between
-from talkpulse.functions.times import parse_event_time_exact
+from talkpulse.functions.times import format_event_time, parse_event_time_exact
 from talkpulse.operators import ordered
 from talkpulse.operators.popularity import catalog_groups
 from talkpulse.operators.quantiles import exact_quantiles
