@@ -75,3 +75,35 @@ def test_range_equals_slice_of_full_series_and_prunes_days(spark):
     assert "PartitionFilters: [isnotnull(day" in plan and "GreaterThan(ts," in plan
     want = [r for r in full if datetime(2026, 3, 1) <= r[0] <= datetime(2026, 3, 2)]
     assert normalise([tuple(r) for r in part.collect()]) == want
+
+
+def test_regressions_reset_after_a_tombstone(spark):
+    from talkpulse.plans.changelog import changelog_count_regressions
+
+    rows = [_record(0, "a", 5), _record(1, "a", 3), _record(2, "a", None), _record(3, "a", 1),
+            _record(4, "a", "oops"), _record(5, "a", 0), _record(6, "b", 2)]
+    folder = _changelog_folder(spark, rows)
+    got = sorted((r.offset, r.previous, r.registrations) for r in changelog_count_regressions(spark, folder).collect())
+    assert got == [(1, 5, 3), (5, 1, 0)]
+
+
+def test_catalog_history_versions(spark):
+    from talkpulse.plans.catalog import catalog_history
+    from tests.helpers import session
+
+    folder = new_folder()
+    write_table(spark, folder, "session_messages", [
+        session("1", "1.1.26", "A", "T", offset=0, ts=at(0)),
+        session("1", "1.1.26", "A", "T", offset=1, ts=at(1)),
+        session("1", "1.1.26", "B", "T", offset=2, ts=at(2)),
+        session("1", "1.1.26", "A", "T", offset=3, ts=at(3)),
+        session("2", "2.1.26", None, "U", offset=4, ts=at(4)),
+        session("2", "2.1.26", None, "U", offset=5, ts=at(5)),
+    ])
+    got = sorted((r.id, r.version, r.speaker, r.valid_from, r.valid_to) for r in catalog_history(spark, folder).collect())
+    assert got == [
+        ("1", 1, "A", at(0), at(2)),
+        ("1", 2, "B", at(2), at(3)),
+        ("1", 3, "A", at(3), None),
+        ("2", 1, None, at(4), None),
+    ]
