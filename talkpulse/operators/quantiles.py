@@ -2,24 +2,43 @@
 
 ``percentile``-style aggregates hold every distinct value of a group in one
 task.  Here the rank of each wanted quantile is located first among coarse
-buckets of the value (counts per bucket only), and only the rows of the one
-bucket holding that rank are ranked individually.
+buckets of the value (counts per bucket only), and only the values of the
+one bucket holding that rank are ranked individually.
+
+Coarse buckets are log-scale, like a float with ``bits`` mantissa bits:
+values below ``2**bits`` keep their own bucket, larger magnitudes share a
+bucket with values less than ``2**-bits`` apart relatively.  A group then
+has at most a few thousand buckets however many rows it holds, and the
+chosen bucket holds few distinct values wherever the data is dense.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def log_bucket(v: Column, bits: int = 6) -> Column:
+    """An order-preserving bucket number of a whole number ``v``."""
+    small = 1 << bits
+
+    def magnitude(m: Column) -> Column:
+        e = F.floor(F.log2(m.cast("double"))).cast("long")
+        # A log2 a hair off at an exact power of two lands on the same key.
+        scaled = F.floor(m.cast("double") / F.pow(F.lit(2.0), (e - F.lit(bits)).cast("double"))).cast("long")
+        return F.when(m < F.lit(small), m).otherwise((e - F.lit(bits)) * F.lit(small) + scaled)
+
+    return F.when(v >= 0, magnitude(v)).otherwise(-magnitude(-v) - F.lit(1))
+
+
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
     value: str,
     quantiles: Sequence[float],
-    coarse_width: int = 1000,
+    bits: int = 6,
 ) -> DataFrame:
     """For each group and ``q``: the smallest value with at least ``q`` of the
     group's values at or below it.
@@ -28,7 +47,7 @@ def exact_quantiles(
     Returns ``groups..., q, quantile`` with one row per group and ``q``.
     """
     rows = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    rows = rows.withColumn("_c", F.floor(F.col("_v") / F.lit(coarse_width)))
+    rows = rows.withColumn("_c", log_bucket(F.col("_v"), bits))
     per_c = rows.groupBy(*groups, "_c").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*groups).orderBy("_c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_c.select(

@@ -66,7 +66,7 @@ def test_exact_quantiles_match_definition(spark):
     rnd = random.Random(3)
     data = [(g, rnd.choice([rnd.randint(-10, 10), rnd.randint(0, 100000)])) for g in ("x", "y") for _ in range(700)]
     df = spark.createDataFrame(data, "g string, v long")
-    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, ["g"], "v", [0.0, 0.5, 0.95, 1.0], 100).collect()}
+    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, ["g"], "v", [0.0, 0.5, 0.95, 1.0], 2).collect()}
     for g in ("x", "y"):
         vals = sorted(v for gg, v in data if gg == g)
         for q in (0.0, 0.5, 0.95, 1.0):
@@ -129,3 +129,15 @@ def test_last_over_time_matches_brute_force(spark, samples, step, lookback):
                 want[(t, k)] = max(inside, key=lambda r: (r[1], r[2]))[3]
         t += timedelta(seconds=step)
     assert got == want
+
+
+def test_log_bucket_preserves_order(spark):
+    from talkpulse.operators.quantiles import log_bucket
+
+    values = sorted({0, 1, -1, 63, 64, 65, 127, 128, -64, -65, 2**20, 2**20 - 1, 2**36, 2**36 + 1, -(2**29), 10**11}
+                    | {random.Random(1).randint(-(10**12), 10**12) for _ in range(300)})
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    keys = {r.v: r.k for r in df.select("v", log_bucket(F.col("v")).alias("k")).collect()}
+    ordered_keys = [keys[v] for v in values]
+    assert ordered_keys == sorted(ordered_keys)
+    assert len({keys[v] for v in range(-63, 64) if v in keys}) == len([v for v in range(-63, 64) if v in keys])
