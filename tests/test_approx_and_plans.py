@@ -81,3 +81,9 @@ def test_projection_and_filters_reach_the_scan(spark, folder):
     plan = popularity.sessions_popularity(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan or "struct<value:binary,partition:int,offset:bigint>" in plan
     assert "IsNotNull(value)" in plan
+
+
+def test_top_k_is_limited_before_the_shuffle(spark, folder):
+    df = popularity.top_titles_per_day(spark, folder)
+    df.write.format("noop").mode("overwrite").save()
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
