@@ -174,3 +174,44 @@ def talk_identity_components(spark: SparkSession, folder: str) -> DataFrame:
     comp = connected_components(ids, links, "id", "link")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("id", "component", "size")
+
+
+PUBLISH_GAP_S = 3600
+
+
+def catalog_publish_gaps(spark: SparkSession, folder: str, gap_s: int = PUBLISH_GAP_S) -> DataFrame:
+    """Talks whose first catalog message came long after their first registration.
+
+    Per catalog id: the arrival of the first registration naming it exactly,
+    the arrival of its first catalog message, and ``gap_s`` between them;
+    rows where the catalog lagged by more than ``gap_s`` seconds (an hour by
+    default), which is how long the upsert job has to hold such events.
+    """
+    from talkpulse.functions.times import seconds_between
+
+    regs = inputs.registrations(spark, folder, ["session_id", "timestamp"]).where(F.col("session_id").isNotNull())
+    first_reg = regs.groupBy(F.col("session_id").alias("id")).agg(F.min("timestamp").alias("first_registration"))
+    first_pub = inputs.catalog(spark, folder, ["id", "timestamp"]).where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.min("timestamp").alias("first_published")
+    )
+    gap = seconds_between(F.col("first_published"), F.col("first_registration"))
+    return first_reg.join(first_pub, "id").select(
+        "id", "first_registration", "first_published", gap.alias("gap_s")
+    ).where(F.col("gap_s") > gap_s)
+
+
+def _gaps_sql() -> str:
+    from talkpulse.plans.sql_views import REGISTRATIONS_CTE
+
+    return with_ctes(REGISTRATIONS_CTE, CATALOG_CTE) + """
+, fr AS (SELECT session_id AS id, min("timestamp") AS first_registration FROM registrations
+         WHERE session_id IS NOT NULL GROUP BY 1),
+fp AS (SELECT id, min("timestamp") AS first_published FROM catalog WHERE id IS NOT NULL GROUP BY 1)
+SELECT id, first_registration, first_published,
+       (epoch_us(first_published) - epoch_us(first_registration)) / 1e6 AS gap_s
+FROM fr JOIN fp USING (id)
+WHERE (epoch_us(first_published) - epoch_us(first_registration)) / 1e6 > 3600"""
+
+
+# Catalog ids first published more than an hour after their first registration.
+CATALOG_PUBLISH_GAPS_SQL = _gaps_sql()
