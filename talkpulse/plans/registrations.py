@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talkpulse import schemas as S
 from talkpulse.functions.json_values import decode_object, encode_object
@@ -516,3 +517,52 @@ REGISTRATION_PUBLISH_SQL = _REGS + r"""
 SELECT "partition", "offset",
        json_object('reg_ts', regexp_replace(f, '\.000000$', ''), 'session_id', session_id)::VARCHAR AS value
 FROM e"""
+
+
+# The registration payload plus the optional producer ``client`` field.
+_CLIENT_VALUE = T.StructType(
+    [T.StructField(f, T.StringType()) for f in (*S.REGISTRATION_FIELDS, "client", S.CORRUPT)]
+)
+
+
+def registrations_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations per producer client, with their defects, to find misbehaving producers.
+
+    Over registration messages that are JSON objects (copies removed), grouped
+    by the optional ``client`` field (messages without one form the null
+    group): ``messages``, ``missing_id`` (null or absent ``session_id``),
+    ``bad_time`` (``reg_ts`` absent or not parseable), ``first_arrival`` and
+    ``last_arrival``.
+    """
+    configure(spark)
+    msgs = tables.read_table(spark, folder, "registration_messages")
+    text = msgs["value"].cast("string")
+    parsed, is_object = decode_object(text, _CLIENT_VALUE)
+    rows = msgs.where(is_object).select(
+        "partition",
+        "offset",
+        "timestamp",
+        parsed["client"].alias("client"),
+        parsed["session_id"].isNull().alias("missing_id"),
+        parse_event_time_exact(parsed["reg_ts"]).isNull().alias("bad_time"),
+    ).distinct()
+    return rows.groupBy("client").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("missing_id").alias("missing_id"),
+        F.count_if("bad_time").alias("bad_time"),
+        F.min("timestamp").alias("first_arrival"),
+        F.max("timestamp").alias("last_arrival"),
+    )
+
+
+# Registration objects per client field with their defect counts.
+REGISTRATIONS_BY_CLIENT_SQL = _REGS + r"""
+, c AS (SELECT "timestamp", json_extract_string(txt, '$.client') AS client,
+               json_extract_string(txt, '$.session_id') IS NULL AS missing_id,
+               json_extract_string(txt, '$.reg_ts') AS reg_ts
+        FROM reg_obj WHERE txt IS NOT NULL)
+SELECT client, count(*) AS messages, count_if(missing_id) AS missing_id,
+       count_if(NOT coalesce(regexp_full_match(reg_ts, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+                AND try_strptime(reg_ts, ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S']) IS NOT NULL, false)) AS bad_time,
+       min("timestamp") AS first_arrival, max("timestamp") AS last_arrival
+FROM c GROUP BY 1"""
