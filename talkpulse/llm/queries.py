@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkpulse.llm import bpe, licences, mixing
+from talkpulse.llm import bpe, licences, mixing, secret_scan, top_k, toxicity
 from talkpulse.llm.frames import read
 
 VOCABULARY = "word_bpe_49k.json"
@@ -50,3 +50,25 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
         joined(F.col("named")).alias("base_labels"), joined(F.col("licences")).alias("labels"),
         F.coalesce(F.array_max(F.transform("licences", lambda m: m["score"])), F.lit(0.0)).alias("score"),
     )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by known form, and the places of all."""
+    found = secret_scan.scan(read(spark, folder, "documents").select("doc_id", "text"))
+    spell = lambda spans: F.array_join(F.transform(spans, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
+    known = F.filter("secrets", lambda m: m["kind"] != "random")
+    count = lambda kind: F.size(F.filter("secrets", lambda m: m["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secret_scan.FORMS), F.sha2(spell(known).cast("binary"), 256).alias("base_sha256"), spell(F.col("secrets")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the labels is held out to measure it."""
+    held_out = lambda: F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read(spark, folder, "labels").where(~held_out())
+    scored = toxicity.score(read(spark, folder, "documents").select("doc_id", "text"), labels.select("doc_id", "toxic"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all vectors for every twentieth one."""
+    return top_k.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
