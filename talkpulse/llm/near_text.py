@@ -24,31 +24,15 @@ from pyspark.sql import types as T
 
 from talkpulse.llm.cells import compare, lists
 from talkpulse.llm.frames import stored, text_or_empty
+from talkpulse.llm.rolling import Rolling, mixed
 from talkpulse.operators.components import connected_components
 
 #: At a similarity of 0.8 a pair misses all bands once in 17,000 times.
 BANDS, ROWS = 32, 6
-_random = np.random.default_rng(11)
-_BYTES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_STEP, _BACK = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
-_ups, _downs = np.ones(1, np.uint64), np.ones(1, np.uint64)
-
-
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _ups, _downs
-    if len(_ups) < n:
-        _ups, _downs = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(2 * n, step)]), dtype=np.uint64) for step in (_STEP, _BACK))
-    return _ups[:n], _downs[:n]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
 
 def shingles(text: str) -> np.ndarray:
@@ -58,10 +42,8 @@ def shingles(text: str) -> np.ndarray:
     starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(~inside[1:] & inside[:-1])
     if not len(starts):
         return np.empty(0, np.uint64)
-    up, down = _powers(len(letters) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[letters] * up[:-1], dtype=np.uint64)])
-    words = _mixed((sums[ends] - sums[starts]) * down[starts])
-    return np.unique(_mixed(words[:-1] * np.uint64(3) + words[1:]) if len(words) > 1 else words)
+    words = Rolling(letters).between(starts, ends)
+    return np.unique(mixed(words[:-1] * np.uint64(3) + words[1:]) if len(words) > 1 else words)
 
 
 def bands(found: np.ndarray) -> np.ndarray:
@@ -76,7 +58,7 @@ def bands(found: np.ndarray) -> np.ndarray:
         lowest = np.minimum(lowest, x.min(axis=1))
     keys = np.zeros(BANDS, np.uint64)
     for row in lowest.reshape(BANDS, ROWS).T:
-        keys = _mixed(keys ^ row.astype(np.uint64))
+        keys = mixed(keys ^ row.astype(np.uint64))
     return keys.view(np.int64)
 
 

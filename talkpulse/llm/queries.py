@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkpulse.llm import bpe, licences, mixing, secret_scan, top_k, toxicity
+from talkpulse.llm import bpe, licences, mixing, near_text, near_vectors, repeats, secret_scan, top_k, toxicity
 from talkpulse.llm.frames import read
 
 VOCABULARY = "word_bpe_49k.json"
@@ -72,3 +72,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches among all vectors for every twentieth one."""
     return top_k.top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once passages of earlier ones are gone."""
+    cut = repeats.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    removed = (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed")
+    return cut.select("doc_id", "n_bytes", removed, F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors with the same label."""
+    return near_vectors.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    return near_text.near_duplicates(read(spark, folder, "documents"))
