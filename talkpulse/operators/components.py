@@ -1,11 +1,12 @@
 """Connected components of a bipartite graph of nodes and shared link values.
 
-Min-label propagation: every node starts labelled with itself; each round a
-link value takes the smallest label among its nodes and each node the
-smallest label among its link values.  Labels stop changing after at most
-the graph's diameter in rounds.  Each round is two aggregations and two
-joins; lineage is cut with ``checkpoint()`` in the session's shared
-checkpoint folder so long chains of rounds stay cheap to plan and recover.
+Every node starts labelled with itself.  Each round a link value takes the
+smallest label among its nodes, each node the smallest among its link values,
+and then the label of the node it is labelled with.  That last step halves
+the way to the smallest node, so that a chain of nodes takes about the
+logarithm of its length in rounds.  Rounds end when no label changes.
+Lineage is cut with ``checkpoint()`` in the session's shared checkpoint
+folder so many rounds stay cheap to plan and recover.
 """
 
 from __future__ import annotations
@@ -16,9 +17,7 @@ from pyspark.sql import functions as F
 from talkpulse.session import checkpoint_root
 
 
-def connected_components(
-    nodes: DataFrame, links: DataFrame, node: str, link: str, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, link: str) -> DataFrame:
     """``node, component``: the smallest node id of each node's component.
 
     ``nodes`` lists every node once; ``links`` holds distinct ``(node,
@@ -26,14 +25,14 @@ def connected_components(
     """
     checkpoint_root(nodes.sparkSession)
     labels = nodes.select(F.col(node), F.col(node).alias("label"))
-    for _ in range(max_rounds):
+    while True:
         per_link = links.join(labels, node).groupBy(link).agg(F.min("label").alias("ll"))
         offered = links.join(per_link, link).groupBy(node).agg(F.min("ll").alias("offer"))
-        nxt = labels.join(offered, node, "left").select(
-            F.col(node), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+        lowered = labels.join(offered, node, "left").select(
+            F.col(node), F.col("label").alias("before"), F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         ).checkpoint()
-        labels = nxt.select(node, "label")
-        if nxt.where(F.col("changed")).isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+        above = lowered.select(F.col(node).alias("at"), F.col("label").alias("above"))
+        moved = lowered.where(F.col("label") < F.col("before"))
+        if moved.isEmpty():
+            return lowered.select(node, F.col("label").alias("component"))
+        labels = lowered.join(above, lowered["label"] == above["at"]).select(node, F.col("above").alias("label")).checkpoint()
