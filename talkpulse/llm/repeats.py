@@ -31,7 +31,7 @@ from talkpulse.llm.rolling import Rolling
 
 TOKEN = 16
 #: Bytes of text in one part of the documents, about.
-PART_BYTES = 24 << 20
+PART_BYTES = 8 << 20
 #: Documents whose leading tokens place the splitters, about.
 SAMPLE = 2000
 
@@ -141,19 +141,23 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     def stretches(texts: pa.Table, known: pa.Table) -> pa.Table:
         keys, found = _flat(known, "keys"), _flat(known, "tokens")
         order = np.argsort(keys, kind="stable")
-        keys, found, taken, pieces = keys[order], found[order], [], []
+        keys, found = keys[order], found[order]
+        taken, held, at = [np.empty((6, 0), np.int64)], [np.empty(0, np.uint8)], 0
         for doc, key, _, text in _texts(texts):
             a, b = np.searchsorted(keys, key), np.searchsorted(keys, key, "right")
             if a < b:
                 led, edges = leading_tokens(text, size)
-                for i in np.flatnonzero(np.isin(led, found[a:b])):
-                    taken.append((led[i], doc, key, edges[i], edges[i + 1] - edges[i] + size - 1))
-                    pieces.append(text[edges[i] : edges[i + 1] + size - 1])
-        led, ids, keys, starts, sizes = np.array(taken, np.int64).reshape(-1, 5).T
-        ranges, rows = range_of(led), []
+                mine = np.flatnonzero(np.isin(led, found[a:b]))
+                lengths = edges[mine + 1] - edges[mine] + size - 1
+                taken.append(np.stack([led[mine], np.full(len(mine), doc), np.full(len(mine), key), edges[mine], lengths, edges[mine] + at]))
+                held.append(text)
+                at += len(text)
+        led, ids, keys, starts, sizes, places = np.concatenate(taken, axis=1)
+        held, ranges, rows = np.concatenate(held), range_of(led), []
         for part in np.unique(ranges):
             mine = np.flatnonzero(ranges == part)
-            rows.append([part, ids[mine], keys[mine], starts[mine], sizes[mine], zstandard.compress(np.concatenate([pieces[i] for i in mine]).tobytes())])
+            shift = np.repeat(places[mine] - np.cumsum(sizes[mine]) + sizes[mine], sizes[mine])
+            rows.append([part, ids[mine], keys[mine], starts[mine], sizes[mine], zstandard.compress(held[shift + np.arange(len(shift))].tobytes())])
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, stretch_arrow.types)], schema=stretch_arrow)
 
     def compared(table: pa.Table) -> pa.Table:
