@@ -8,9 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talkpulse.schemas import CORRUPT
-
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
@@ -19,17 +17,16 @@ def decode_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     Returns ``(struct, is_object)``.  Unknown fields are ignored and missing
     ones are null; a field holding a JSON number keeps its decimal text.
     ``is_object`` is true only when the text is one JSON object: truncated
-    text, arrays, bare strings, numbers and empty text are false, and so is a
-    null value (a tombstone), which callers tell apart with ``isNull``.
+    text, text after the object, arrays, bare strings, numbers, single quotes,
+    a bare ``NaN`` and empty text are false, and so is a null value (a
+    tombstone), which callers tell apart with ``isNull``.
+
+    The parser stops at the end of the first value, so the text is read as
+    the first of two array elements: only a single whole object leaves two.
     """
-    parsed = F.from_json(text, schema, _PERMISSIVE)
-    is_object = (
-        text.isNotNull()
-        & (F.trim(text) != F.lit(""))
-        & parsed.isNotNull()
-        & parsed[CORRUPT].isNull()
-    )
-    return parsed, is_object
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), _STRICT)
+    parsed = F.when(F.size(both) == 2, F.get(both, 0))
+    return parsed, parsed.isNotNull()
 
 
 def encode_object(fields: Sequence[tuple[str, Column]]) -> Column:

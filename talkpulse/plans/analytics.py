@@ -27,7 +27,7 @@ def registration_sample_per_title(
     regs = inputs.registrations(spark, folder).where(F.col("session_id").isNotNull())
     cur = current_catalog(inputs.catalog(spark, folder)).select("id", "title", "speaker")
     joined = salted_join(regs, cur, "session_id", "id").drop("id")
-    drawn = joined.withColumn("u", F.rand(seed))
+    drawn = joined.withColumn("u", F.xxhash64(F.lit(seed), "partition", "offset").bitwiseAND(2**53 - 1) / F.lit(2.0**53))
     cols = ["title", "session_id", "speaker", "partition", "offset", "timestamp", "reg_ts", "ts"]
     first = drawn.groupBy("title").agg(F.min_by(F.struct(*cols[1:], "u"), "u").alias("r")).select(
         "title", "r.*"

@@ -31,6 +31,7 @@ def _make_splitter():
 
         if text is None:
             return []
+        csv.field_size_limit(max(csv.field_size_limit(), len(text)))
         out = []
         for row in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar="|"):
             if not row:

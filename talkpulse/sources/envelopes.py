@@ -8,17 +8,15 @@ broker is available, :mod:`talkpulse.sources.kafka` writes the same
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talkpulse.sources import fs
+
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet folder at ``path``, or None when nothing was written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if fs.exists(spark, path) else None
 
 
 def to_envelopes(

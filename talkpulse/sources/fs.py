@@ -26,9 +26,10 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path`` (0 when it does not exist)."""
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders below ``path`` whose write was finished, marked by ``_SUCCESS``."""
     fs, hpath = _status(spark, path)
     if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())
+        return []
+    folders = [s.getPath() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [f.toString() for f in folders if exists(spark, f"{f.toString()}/_SUCCESS")]

@@ -18,6 +18,8 @@ from talkpulse.functions.json_values import decode_object
 from talkpulse.functions.times import parse_event_time
 
 MESSAGE_ID = ["partition", "offset"]
+#: A decimal number; a cast alone also takes forms such as "3d".
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def whole_number(text: Column) -> Column:
 
 def finite_number(text: Column) -> Column:
     """A sample value: the text as a double when it is a finite number."""
-    d = text.try_cast("double")
+    d = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(
         d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d
     )

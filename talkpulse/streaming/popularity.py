@@ -22,7 +22,7 @@ from talkpulse.operators.popularity import current_catalog
 from talkpulse.schemas import POPULARITY_COLUMNS
 from talkpulse.session import configure, work_dir
 from talkpulse.sources import tables, topics
-from talkpulse.streaming.runner import BatchTableSink, latest_per_key, prefer_rocksdb, run_available
+from talkpulse.streaming.runner import BatchTableSink, latest_per_key, prefer_rocksdb, read_batches, run_available
 
 _CAT_FIELDS = ["date", "title", "speaker", "timestamp", "partition", "offset"]
 
@@ -142,7 +142,7 @@ def run_upsert_job(
 
 def changelog_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """The table the written upsert changelog stands for (last record per key)."""
-    rows = spark.read.parquet(changelog_dir)
+    rows = read_batches(spark, changelog_dir)
     return latest_per_key(rows, ["session_id"]).select(*POPULARITY_COLUMNS)
 
 
@@ -186,7 +186,7 @@ def read_live_table(spark: SparkSession, table_dir: str, view: str | None = LIVE
     Other readers of the session can query it by name, e.g.
     ``spark.sql("SELECT * FROM live_popularity ORDER BY registrations DESC")``.
     """
-    rows = spark.read.parquet(table_dir)
+    rows = read_batches(spark, table_dir)
     table = latest_per_key(rows, ["session_id"]).select(*POPULARITY_COLUMNS)
     if view:
         table.createOrReplaceTempView(view)
@@ -216,7 +216,7 @@ def popularity_static_catalog_stream(spark: SparkSession, folder: str) -> DataFr
     out = work_dir(spark, "static-catalog-popularity")
     sink = BatchTableSink(f"{out}/table", with_talk)
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    rows = spark.read.parquet(sink.path)
+    rows = sink.read(spark)
     return latest_per_key(rows, ["session_id"]).select(*POPULARITY_COLUMNS)
 
 

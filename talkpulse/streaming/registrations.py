@@ -72,7 +72,7 @@ def streaming_registration_dedup(spark: SparkSession, folder: str) -> DataFrame:
         f"{out}/table", lambda b, i: b.select("session_id", "reg_ts", "f.*").withColumn("batch_id", F.lit(i))
     )
     run_available(state.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    rows = latest_per_key(spark.read.parquet(sink.path), ["session_id", "reg_ts"])
+    rows = latest_per_key(sink.read(spark), ["session_id", "reg_ts"])
     return rows.select("session_id", "reg_ts", "ts", "partition", "offset", "timestamp")
 
 
@@ -87,7 +87,7 @@ def streaming_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = work_dir(spark, "hourly-counts")
     sink = BatchTableSink(f"{out}/table", lambda b, i: b.withColumn("batch_id", F.lit(i)))
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    rows = latest_per_key(spark.read.parquet(sink.path), ["session_id", "hour_start"])
+    rows = latest_per_key(sink.read(spark), ["session_id", "hour_start"])
     return rows.select("session_id", "hour_start", "registrations")
 
 
@@ -125,7 +125,7 @@ def catalog_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("batch_id", F.lit(i)),
     )
     run_available(state.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
-    rows = latest_per_key(spark.read.parquet(sink.path), ["id"])
+    rows = latest_per_key(sink.read(spark), ["id"])
     return rows.select("id", "date", "speaker", "title", "last_seen")
 
 

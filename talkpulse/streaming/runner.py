@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from talkpulse.sources import envelopes, fs
+from talkpulse.sources import fs
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,8 +53,8 @@ class BatchTableSink:
     """A micro-batch sink writing each batch to ``<path>/batch_id=<n>``.
 
     A batch that is delivered again after a restart finds its folder already
-    committed (``_SUCCESS``) and writes nothing, so the sink is idempotent.
-    Readers see only committed batches.
+    committed (``_SUCCESS``) and writes nothing; what an interrupted write left
+    is overwritten.  Readers see only committed batches.
     """
 
     def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
@@ -70,10 +70,18 @@ class BatchTableSink:
         if fs.exists(spark, f"{target}/_SUCCESS"):
             return
         out = self.transform(batch, batch_id) if self.transform else batch
-        out.write.mode("append").parquet(target)
+        out.write.mode("overwrite").parquet(target)
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        return envelopes.read_if_present(spark, self.path)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_batches(spark, self.path)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All committed batches that a :class:`BatchTableSink` wrote to ``path``."""
+    batches = fs.committed_folders(spark, path)
+    if not batches:
+        raise FileNotFoundError(f"no committed batch in {path}")
+    return spark.read.option("basePath", path).parquet(*batches)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
