@@ -38,7 +38,9 @@ LEVELS = (1, 2, 3, 4, 5, 7)
 START = np.array([-5.0, 0, 0, 0, 1.5, 0, 0, 0, 0, 15, 0, 0, 0, 0])
 #: Labelled documents of each class that the models and the curve learn from, at most.
 TRAINING_DOCUMENTS = 20_000
-WORD = re.compile(r"[^\W\d_]+")
+#: Longer runs of letters are read as several words of this length.
+LONGEST = 40
+WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
 
 
 class Letters:
@@ -63,20 +65,23 @@ class Letters:
 class Spelling:
     """Letters of words in toxic and ordinary documents, over shared counts of all distinct words.
 
-    ``words`` lists each word with its number of toxic and of ordinary documents.
+    ``grams`` lists letters behind their longest contexts, each with its number
+    of distinct words and of uses in toxic and in ordinary documents.
     """
 
-    def __init__(self, words: list[tuple[str, float, float]]):
+    def __init__(self, grams: list[tuple[str, int, float, float]]):
         self.shared, self.toxic, self.ordinary = [Letters() for _ in range(ORDER + 1)], Letters(), Letters()
-        for word, toxic, ordinary in words:
-            spelled = f" {word[:40]} "
-            for at in range(1, len(spelled)):
-                longest = spelled[max(0, at - ORDER) : at]
-                for size in range(len(longest) + 1):
-                    self.shared[size].add(longest[len(longest) - size :], spelled[at], 1)
-                for letters, times in ((self.toxic, toxic), (self.ordinary, ordinary)):
-                    if times:
-                        letters.add(longest, spelled[at], times)
+        by_size = [defaultdict(float) for _ in range(ORDER + 1)]
+        for gram, words, toxic, ordinary in grams:
+            by_size[len(gram) - 1][gram] += words
+            for letters, times in ((self.toxic, toxic), (self.ordinary, ordinary)):
+                if times:
+                    letters.add(gram[:-1], gram[-1], times)
+        for size in range(ORDER, -1, -1):
+            for gram, words in by_size[size].items():
+                self.shared[size].add(gram[:-1], gram[-1], words)
+                if size:
+                    by_size[size - 1][gram[1:]] += words
         self.steps = Recent(self._step)
 
     def _step(self, gram: str) -> float:
@@ -88,15 +93,15 @@ class Spelling:
 
     def difference(self, word: str) -> float:
         """Log-likelihood of a word in toxic documents less that in ordinary ones."""
-        spelled = f" {word[:40]} "
+        spelled = f" {word} "
         return sum([self.steps[spelled[max(0, at - ORDER) : at + 1]] for at in range(1, len(spelled))])
 
 
 class Reader:
     """Turns texts into the features that the curve weighs."""
 
-    def __init__(self, words: list[tuple[str, float, float]]):
-        self.known = Recent(Spelling(words).difference)
+    def __init__(self, grams: list[tuple[str, int, float, float]]):
+        self.known = Recent(Spelling(grams).difference)
 
     def features(self, text: str) -> list[float] | None:
         evidence = np.fromiter(map(self.known.__getitem__, set(WORD.findall(text.lower()))), float)
@@ -109,13 +114,13 @@ class Reader:
 _readers: dict[str, Reader] = {}
 
 
-def _with_features(docs: DataFrame, name: str, words: Broadcast) -> DataFrame:
+def _with_features(docs: DataFrame, name: str, grams: Broadcast) -> DataFrame:
     """``name`` tells models apart, so that a worker builds each of them once."""
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if name not in _readers:
             _readers.clear()
-            _readers[name] = Reader(words.value)
+            _readers[name] = Reader(grams.value)
         for texts in batches:
             yield pa.array([_readers[name].features(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
@@ -150,12 +155,16 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, training_d
     chosen = stored(picked[0].unionByName(picked[1]), "training_ids")
     known = stored(texts.join(chosen, texts["id"] == chosen["doc_id"]).select("doc_id", "text", "toxic"), "training")
     teaches = F.pmod(F.xxhash64("doc_id", F.lit("teaches")), F.lit(4)) > 0
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))))
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST}}}"), F.lit(0))))
     count = lambda kind: F.count(F.when(F.col("toxic") == kind, 1)).cast("double")
-    taught = stored(known.where(teaches).select("toxic", word.alias("word")).groupBy("word").agg(count(1).alias("toxic"), count(0).alias("ordinary")), "words")
-    words = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in taught.toLocalIterator()])
+    words = known.where(teaches).select("toxic", word.alias("word")).groupBy("word").agg(count(1).alias("toxic"), count(0).alias("ordinary"))
+    spelled = words.select(F.concat(F.lit(" "), "word", F.lit(" ")).alias("s"), "toxic", "ordinary")
+    gram = F.expr(f"explode(transform(sequence(2, length(s)), at -> substring(s, greatest(1, at - {ORDER}), least(at, {ORDER + 1}))))")
+    taught = spelled.select(gram.alias("gram"), "toxic", "ordinary").groupBy("gram")
+    taught = stored(taught.agg(F.count("*").alias("words"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "grams")
+    grams = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in taught.toLocalIterator()])
     name = uuid.uuid4().hex
-    seen = _with_features(known.where(~teaches), name, words).select("features", "toxic").collect()
+    seen = _with_features(known.where(~teaches), name, grams).select("features", "toxic").collect()
     answers = np.array([float(r["toxic"]) for r in seen])
     rows = packed(docs, text=text_or_empty())
     if not taught.where(F.col("toxic") > 0).take(1) or not taught.where(F.col("ordinary") > 0).take(1):
@@ -164,6 +173,6 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, training_d
     weights = _fit(np.array([seen[i]["features"] for i in read]).reshape(-1, len(START)), answers[read])
     weighed = F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda f, w: f * w)
     chance = 1 / (1 + F.exp(-F.aggregate(weighed, F.lit(0.0), lambda total, x: total + x)))
-    rows = _with_features(rows, name, words)
+    rows = _with_features(rows, name, grams)
     chance = F.coalesce(chance, F.lit(float(answers.mean()) if len(answers) else 0.0))
     return unpacked(rows, score=chance, predicted=(chance >= threshold).cast("int"))
