@@ -166,12 +166,14 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
         suffixes = sizes - size + 1
         owner = np.repeat(np.arange(len(ids)), suffixes)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)
-        spelled = Rolling(blob).every(size)[np.repeat(np.cumsum(sizes) - sizes, suffixes) + inside]
-        order = _sorted(spelled, ids[owner])
+        at = np.repeat(np.cumsum(sizes) - sizes, suffixes) + inside
+        spelled = Rolling(blob).between(at, at + size)
+        # Quicksort by string; among equal ones only the smallest document matters.
+        order = np.argsort(spelled)
         spelled, docs_in_order = spelled[order], ids[owner[order]]
         heads = np.flatnonzero(np.concatenate([[True], spelled[1:] != spelled[:-1]]))
         again = np.zeros(len(owner), bool)
-        again[order] = docs_in_order > np.repeat(docs_in_order[heads], np.diff(np.append(heads, len(order))))
+        again[order] = docs_in_order > np.repeat(np.minimum.reduceat(docs_in_order, heads), np.diff(np.append(heads, len(order))))
         # Neighbouring repeats of a stretch become one run.
         edge = np.diff(np.concatenate([[False], again, [False]]).astype(np.int8))
         begins = again & ((edge[:-1] == 1) | (inside == 0))
@@ -200,14 +202,3 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     sent = packed().cogroup(common.groupBy("part")).applyInArrow(stretches, stretch_spark)
     repeats = stored(sent.groupBy("part").applyInArrow(compared, repeat_spark), "repeats")
     return packed().cogroup(repeats.groupBy("part")).applyInArrow(cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
-
-
-def _sorted(spelled: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Order by string, then document: a multikey sort that looks at ids only among equal strings."""
-    order = np.argsort(spelled, kind="stable")
-    again = spelled[order]
-    same = np.concatenate([[False], again[1:] == again[:-1]])
-    same[:-1] |= same[1:]
-    among = np.flatnonzero(same)
-    order[among] = order[among][np.lexsort((ids[order[among]], again[among]))]
-    return order
