@@ -86,19 +86,19 @@ SELECT id, "date", speaker, title FROM current_catalog c
 WHERE NOT EXISTS (SELECT 1 FROM registrations r WHERE r.session_id = c.id)"""
 
 
-def _orphans(spark: SparkSession, folder: str) -> DataFrame:
-    regs = inputs.registrations(spark, folder, ["session_id", "timestamp"]).where(F.col("session_id").isNotNull())
-    ids = inputs.catalog(spark, folder).where(F.col("id").isNotNull()).select("id").distinct()
-    return regs.join(ids, regs["session_id"] == ids["id"], "left_anti")
-
-
 def orphan_registrations(spark: SparkSession, folder: str) -> DataFrame:
-    """Registrations whose id matches no catalog row, per id as sent."""
-    return _orphans(spark, folder).groupBy("session_id").agg(
+    """Registrations whose id matches no catalog row, per id as sent.
+
+    They are counted per id before the join, which then sees one row per id.
+    """
+    regs = inputs.registrations(spark, folder, ["session_id", "timestamp"]).where(F.col("session_id").isNotNull())
+    per_id = regs.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("registrations"),
         F.min("timestamp").alias("first_arrival"),
         F.max("timestamp").alias("last_arrival"),
     )
+    ids = inputs.catalog(spark, folder).where(F.col("id").isNotNull()).select("id").distinct()
+    return per_id.join(ids, per_id["session_id"] == ids["id"], "left_anti")
 
 
 # Registrations with an id no catalog row carries, grouped by that id.
@@ -111,9 +111,7 @@ GROUP BY 1"""
 
 def session_id_near_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan ids equal to a catalog id once white space and leading zeros are ignored."""
-    orphans = _orphans(spark, folder).groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("registrations")
-    )
+    orphans = orphan_registrations(spark, folder).select("session_id", "registrations")
     ids = inputs.catalog(spark, folder).where(F.col("id").isNotNull()).select("id").distinct()
     o = orphans.withColumn("norm", normalise_id(F.col("session_id")))
     c = ids.withColumn("norm", normalise_id(F.col("id")))
