@@ -36,8 +36,10 @@ ORDER, DISCOUNT = 5, 0.75
 LEVELS = (1, 2, 3, 4, 5, 7)
 #: The curve before it has seen an example: base, counts and shares at each level, average. Few examples move it little.
 START = np.array([-5.0, 0, 0, 0, 1.5, 0, 0, 0, 0, 15, 0, 0, 0, 0])
-#: Labelled documents of each class that the models and the curve learn from, at most.
-TRAINING_DOCUMENTS = 20_000
+#: Labelled documents that the models and the curve learn from, about, at most.
+TRAINING_DOCUMENTS = 40_000
+#: Steps in which the rate of drawing them is set.
+DRAWS = 1 << 30
 #: Longer runs of letters are read as several words of this length.
 LONGEST = 40
 WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
@@ -141,18 +143,20 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, training_d
     """``docs`` with ``score`` (0 to 1, higher: likelier toxic) and ``predicted`` (1 from ``threshold`` on).
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) of the documents to
-    learn from; null labels are left out.  At most ``training_documents`` of
-    each class are read, chosen by a hash.  Three quarters of them teach the
+    learn from; null labels are left out, and a document with both labels is
+    toxic.  About ``training_documents`` are read at most, chosen by a hash at
+    one rate for both classes, so that scores keep to the share of toxic
+    documents however long the table is.  Three quarters of them teach the
     models, the rest the curve.  Only texts are scored; a text without words
-    gets the share of toxic documents among those the curve was fitted on.  If a class has no labelled
-    document every score is 0.
+    gets the share of toxic documents among all labelled ones.  If a class has
+    no labelled document every score is 0.
     """
-    order = F.xxhash64("doc_id", F.lit("training"))
-    picked = [
-        labels.where(F.col("toxic") == kind).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(order, "doc_id").limit(training_documents) for kind in (1, 0)
-    ]
+    labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = stored(labelled, "labelled")
+    n_labelled, toxic_share = labelled.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(DRAWS)) < int(DRAWS * min(1, training_documents / max(1, n_labelled)))
     texts = docs.select(F.col("doc_id").alias("id"), text_or_empty().alias("text"))
-    chosen = stored(picked[0].unionByName(picked[1]), "training_ids")
+    chosen = stored(labelled.where(drawn), "training_ids")
     known = stored(texts.join(chosen, texts["id"] == chosen["doc_id"]).select("doc_id", "text", "toxic"), "training")
     teaches = F.pmod(F.xxhash64("doc_id", F.lit("teaches")), F.lit(4)) > 0
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST}}}"), F.lit(0))))
@@ -174,5 +178,5 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, training_d
     weighed = F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda f, w: f * w)
     chance = 1 / (1 + F.exp(-F.aggregate(weighed, F.lit(0.0), lambda total, x: total + x)))
     rows = _with_features(rows, name, grams)
-    chance = F.coalesce(chance, F.lit(float(answers.mean()) if len(answers) else 0.0))
+    chance = F.coalesce(chance, F.lit(float(toxic_share)))
     return unpacked(rows, score=chance, predicted=(chance >= threshold).cast("int"))

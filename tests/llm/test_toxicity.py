@@ -25,6 +25,15 @@ def test_held_out_documents(spark, documents):
     assert right >= 190 and not out[900]["predicted"] and not out[902]["predicted"]
 
 
+def test_a_bound_on_training_keeps_the_share_of_toxic_documents(spark, documents):
+    rng = random.Random(6)
+    rows = [(i, text(rng, i % 10 == 0, 60)) for i in range(1500)] + [(2000, None), (2001, "12 34")]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1400)], "doc_id long, toxic int")
+    out = {r["doc_id"]: r for r in toxicity.score(documents(rows), labels, training_documents=400).collect()}
+    assert all(abs(out[i]["score"] - 0.1) < 0.01 and not out[i]["predicted"] for i in (2000, 2001))
+    assert sum(out[i]["predicted"] == (i % 10 == 0) for i in range(1400, 1500)) >= 95
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, documents, labels):
     known = spark.createDataFrame(labels, "doc_id long, toxic int")
