@@ -1,6 +1,6 @@
 """Near-duplicate documents by circulant MinHash, confirmed on full sets.
 
-A document is the set of its two-word shingles.  One permutation scatters the
+A document is the set of its shingles, runs of a few words.  One permutation scatters the
 shingles, a second one, shifted by one place for each coordinate, gives all
 coordinates of the signature.  Documents that agree in a band of coordinates
 are candidates.  Equal sets are one node from the start.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,15 +35,19 @@ _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 
 
-def shingles(text: str) -> np.ndarray:
-    """Sorted 64-bit fingerprints of the distinct two-word shingles; a single word stands for itself."""
+def shingles(text: str, length: int) -> np.ndarray:
+    """Sorted 64-bit fingerprints of the distinct runs of ``length`` words; a shorter text is one run."""
     letters = _LOWER[np.frombuffer(text.encode(), np.uint8)]
     inside = np.concatenate([[False], ~_SPACE[letters], [False]])
     starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(~inside[1:] & inside[:-1])
     if not len(starts):
         return np.empty(0, np.uint64)
     words = Rolling(letters).between(starts, ends)
-    return np.unique(mixed(words[:-1] * np.uint64(3) + words[1:]) if len(words) > 1 else words)
+    length = min(length, len(words))
+    runs = words[: len(words) - length + 1]
+    for at in range(1, length):
+        runs = mixed(runs * np.uint64(3) + words[at : at + len(runs)])
+    return np.unique(runs)
 
 
 def bands(found: np.ndarray) -> np.ndarray:
@@ -65,31 +69,38 @@ def bands(found: np.ndarray) -> np.ndarray:
 _SKETCH = T.StructType().add("n", "long").add("set_id", "binary").add("bands", T.ArrayType(T.LongType()))
 
 
-@F.arrow_udf(_SKETCH)
-def _sketch(texts: pa.Array) -> pa.Array:
-    rows = []
-    for t in texts:
-        found = shingles(t.as_py())
-        rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), bands(found) if len(found) else np.empty(0, np.int64)))
-    ends = np.cumsum([0, *(len(r[2]) for r in rows)], dtype=np.int32)
-    keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *(r[2] for r in rows)])))
-    return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()), keys], ["n", "set_id", "bands"])
+def _sketch(text: Column, length: int) -> Column:
+    def sketch(texts: pa.Array) -> pa.Array:
+        rows = []
+        for t in texts:
+            found = shingles(t.as_py(), length)
+            rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), bands(found) if len(found) else np.empty(0, np.int64)))
+        ends = np.cumsum([0, *(len(r[2]) for r in rows)], dtype=np.int32)
+        keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *(r[2] for r in rows)])))
+        return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()), keys], ["n", "set_id", "bands"])
 
+    sketch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(sketch, _SKETCH)(text)
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _shingles(texts: pa.Array) -> pa.Array:
-    return pa.array([shingles(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
+def _shingles(text: Column, length: int) -> Column:
+    def listed(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(t.as_py(), length).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    listed.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(listed, T.ArrayType(T.LongType()))(text)
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
-    Documents whose sets share at least ``percent`` of their union are linked;
+    Documents whose sets of ``shingle_words``-word shingles share at least
+    ``percent`` of their union are linked;
     a component is named by its smallest ``doc_id``, which is the one kept.
     Null, empty and blank texts have no set and link with nothing, nor do rows
     without ``doc_id``; those are kept, with a null component.
     """
-    sketched = stored(docs.select("doc_id", _sketch(text_or_empty()).alias("s")).select("doc_id", "s.*"), "sketches")
+    sketched = stored(docs.select("doc_id", _sketch(text_or_empty(), shingle_words).alias("s")).select("doc_id", "s.*"), "sketches")
     first = F.min(F.struct("doc_id", "n", "bands"))
     nodes = stored(sketched.where("n > 0 and doc_id is not null").groupBy("set_id").agg(first.alias("f")).select("set_id", "f.*"), "sets")
     members = nodes.select("set_id", "doc_id", "n", F.posexplode("bands").alias("band", "key")).select("set_id", "doc_id", "n", F.xxhash64("band", "key").alias("bucket"))
@@ -98,7 +109,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     wanted = shared.select(F.col("doc_id").alias("of"), "set_id").distinct()
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    held = texts.join(wanted, texts["doc_id"] == wanted["of"]).select("set_id", _shingles("text").alias("shingles"))
+    held = texts.join(wanted, texts["doc_id"] == wanted["of"]).select("set_id", _shingles(F.col("text"), shingle_words).alias("shingles"))
     held = stored(held.dropDuplicates(["set_id"]), "shingles")
 
     # With the leader of each band.
@@ -153,7 +164,7 @@ def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.select("set_id").join(joined, "set_id", "left").select("set_id", F.coalesce("component", "set_id").alias("component"))
 
 
-def without_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+def without_copies(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    dropped = stored(near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct(), "dropped")
+    dropped = stored(near_duplicates(docs, percent, shingle_words).where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct(), "dropped")
     return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")

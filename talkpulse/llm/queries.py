@@ -87,5 +87,5 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of near-duplicate documents."""
-    return near_text.near_duplicates(read(spark, folder, "documents"))
+    """Groups of documents that share most of their word pairs."""
+    return near_text.near_duplicates(read(spark, folder, "documents"), shingle_words=2)
