@@ -3,8 +3,9 @@
 One Kneser-Ney model learns the words of labelled toxic documents, the other
 those of ordinary ones.  Both spell words by character: a letter is predicted
 from the letters before it in its class, and where those are rare from
-shorter contexts, whose counts both classes share.  Made-up and inflected
-words thus get a fair probability from their parts.
+shorter contexts, whose counts come from the words of all documents, labelled
+or not.  Made-up and inflected words thus get a fair probability from their
+parts.
 
 A word's evidence is the difference of its log-likelihoods.  A document is
 described by how many of its distinct words lie above a few levels of
@@ -36,7 +37,7 @@ ORDER, DISCOUNT = 5, 0.75
 LEVELS = (1, 2, 3, 4, 5, 7)
 #: The curve before it has seen an example: base, counts and shares at each level, average. Few examples move it little.
 START = np.array([-5.0, 0, 0, 0, 1.5, 0, 0, 0, 0, 15, 0, 0, 0, 0])
-#: Labelled documents that the models and the curve learn from, about, at most.
+#: Labelled documents that the curve is fitted on, about, at most; all others teach the models.
 TRAINING_DOCUMENTS = 40_000
 #: Steps in which the rate of drawing them is set.
 DRAWS = 1 << 30
@@ -45,65 +46,63 @@ LONGEST = 40
 WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
 
 
-class Letters:
-    """How often letters follow contexts."""
+def _after(seen: np.ndarray, context: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+    """Chance of each letter behind its context, with ``otherwise`` for what the counts leave open."""
+    total, kinds = np.bincount(context, seen)[context], np.bincount(context, seen > 0)[context]
+    return np.where(total > 0, (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * otherwise) / np.maximum(total, 1), otherwise)
 
-    def __init__(self):
-        self.seen, self.total, self.kinds = defaultdict(float), defaultdict(float), defaultdict(int)
 
-    def add(self, context: str, letter: str, times: float) -> None:
-        self.kinds[context] += context + letter not in self.seen
-        self.seen[context + letter] += times
-        self.total[context] += times
-
-    def after(self, context: str, letter: str, otherwise: float) -> float:
-        """Chance of ``letter``, with ``otherwise`` for what the counts leave open."""
-        total = self.total.get(context)
-        if not total:
-            return otherwise
-        return (max(self.seen.get(context + letter, 0) - DISCOUNT, 0) + DISCOUNT * self.kinds[context] * otherwise) / total
+def spelling(grams: np.ndarray, words: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letters behind their longest contexts, and their log-likelihood in toxic documents less that in ordinary ones.
 
+    ``grams`` lists such letters, each with its number of distinct words and of
+    uses in toxic and in ordinary documents.  Those whose context neither class
+    has tell nothing and are left out.
+    """
+    sizes, counted = np.char.str_len(grams), {}
+    longer, times = np.empty(0, f"U{ORDER + 1}"), np.empty(0)
+    for size in range(ORDER + 1, 0, -1):
+        names, place = np.unique(np.concatenate([grams[sizes == size].astype(f"U{size}"), longer]), return_inverse=True)
+        seen = np.bincount(place, np.concatenate([words[sizes == size], times]), len(names))
+        counted[size] = names, seen
+        if size > 1:
+            longer, times = _without_first(names), seen
+    found, chance = [], np.empty(0)
+    for size in range(1, ORDER + 2):
+        names, seen = counted[size]
+        if not len(names):
+            continue
+        if size == 1:
+            chance = _after(seen, np.zeros(len(names), int), 1 / (len(names) + 1))
+            continue
+        shorter = chance[np.searchsorted(counted[size - 1][0], _without_first(names))]
+        chance = _after(seen, np.unique(names.astype(f"U{size - 1}"), return_inverse=True)[1], shorter)
+        mine = np.flatnonzero(sizes == size)
+        own = grams[mine].astype(f"U{size}")
+        context, otherwise = np.unique(own.astype(f"U{size - 1}"), return_inverse=True)[1], chance[np.searchsorted(names, own)]
+        evidence = np.log(_after(toxic[mine], context, otherwise)) - np.log(_after(ordinary[mine], context, otherwise))
+        found.append((mine[evidence != 0], evidence[evidence != 0]))
+    if not found:
+        return grams[:0], np.empty(0)
+    return grams[np.concatenate([f[0] for f in found])], np.concatenate([f[1] for f in found])
+
+
+def _without_first(names: np.ndarray) -> np.ndarray:
+    """Strings of one length, each without its first letter."""
+    size = names.dtype.itemsize // 4
+    return np.ascontiguousarray(names.view("U1").reshape(-1, size)[:, 1:]).view(f"U{size - 1}").ravel()
 
-class Spelling:
-    """Letters of words in toxic and ordinary documents, over shared counts of all distinct words.
 
-    ``grams`` lists letters behind their longest contexts, each with its number
-    of distinct words and of uses in toxic and in ordinary documents.
-    """
+class Reader:
+    """Turns texts into the features that the curve weighs."""
 
-    def __init__(self, grams: list[tuple[str, int, float, float]]):
-        self.shared, self.toxic, self.ordinary = [Letters() for _ in range(ORDER + 1)], Letters(), Letters()
-        by_size = [defaultdict(float) for _ in range(ORDER + 1)]
-        for gram, words, toxic, ordinary in grams:
-            by_size[len(gram) - 1][gram] += words
-            for letters, times in ((self.toxic, toxic), (self.ordinary, ordinary)):
-                if times:
-                    letters.add(gram[:-1], gram[-1], times)
-        for size in range(ORDER, -1, -1):
-            for gram, words in by_size[size].items():
-                self.shared[size].add(gram[:-1], gram[-1], words)
-                if size:
-                    by_size[size - 1][gram[1:]] += words
-        self.steps = Recent(self._step)
-
-    def _step(self, gram: str) -> float:
-        context, letter = gram[:-1], gram[-1]
-        chance = 1 / (len(self.shared[0].seen) + 1)
-        for size in range(len(context) + 1):
-            chance = self.shared[size].after(context[len(context) - size :], letter, chance)
-        return math.log(self.toxic.after(context, letter, chance)) - math.log(self.ordinary.after(context, letter, chance))
+    def __init__(self, grams: np.ndarray, evidence: np.ndarray):
+        self.steps, self.known = dict(zip(grams.tolist(), evidence.tolist())), Recent(self.difference)
 
     def difference(self, word: str) -> float:
         """Log-likelihood of a word in toxic documents less that in ordinary ones."""
         spelled = f" {word} "
-        return sum([self.steps[spelled[max(0, at - ORDER) : at + 1]] for at in range(1, len(spelled))])
-
-
-class Reader:
-    """Turns texts into the features that the curve weighs."""
-
-    def __init__(self, grams: list[tuple[str, int, float, float]]):
-        self.known = Recent(Spelling(grams).difference)
+        return sum([self.steps.get(spelled[max(0, at - ORDER) : at + 1], 0.0) for at in range(1, len(spelled))])
 
     def features(self, text: str) -> list[float] | None:
         evidence = np.fromiter(map(self.known.__getitem__, set(WORD.findall(text.lower()))), float)
@@ -122,7 +121,7 @@ def _with_features(docs: DataFrame, name: str, grams: Broadcast) -> DataFrame:
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         if name not in _readers:
             _readers.clear()
-            _readers[name] = Reader(grams.value)
+            _readers[name] = Reader(*grams.value)
         for texts in batches:
             yield pa.array([_readers[name].features(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
@@ -144,31 +143,33 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, training_d
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) of the documents to
     learn from; null labels are left out, and a document with both labels is
-    toxic.  About ``training_documents`` are read at most, chosen by a hash at
-    one rate for both classes, so that scores keep to the share of toxic
-    documents however long the table is.  Three quarters of them teach the
-    models, the rest the curve.  Only texts are scored; a text without words
-    gets the share of toxic documents among all labelled ones.  If a class has
-    no labelled document every score is 0.
+    toxic.  A quarter of them, but about ``training_documents`` at most, fit the
+    curve; a hash draws them at one rate for both classes, so that scores keep
+    to the share of toxic documents however long the table is.  All others
+    teach the models.  Only texts are scored; a text without words gets the
+    share of toxic documents among all labelled ones.  If a class has no
+    labelled document every score is 0.
     """
     labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = stored(labelled, "labelled")
     n_labelled, toxic_share = labelled.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(DRAWS)) < int(DRAWS * min(1, training_documents / max(1, n_labelled)))
+    fits = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(DRAWS)) < int(DRAWS * min(0.25, training_documents / max(1, n_labelled)))
     texts = docs.select(F.col("doc_id").alias("id"), text_or_empty().alias("text"))
-    chosen = stored(labelled.where(drawn), "training_ids")
-    known = stored(texts.join(chosen, texts["id"] == chosen["doc_id"]).select("doc_id", "text", "toxic"), "training")
-    teaches = F.pmod(F.xxhash64("doc_id", F.lit("teaches")), F.lit(4)) > 0
+    # Labels grow with the texts: dealt out by document at every size, never copied to all tasks.
+    teaching = texts.join(labelled.where(~fits).hint("shuffle_hash"), F.col("id") == F.col("doc_id"), "left")
     word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST}}}"), F.lit(0))))
     count = lambda kind: F.count(F.when(F.col("toxic") == kind, 1)).cast("double")
-    words = known.where(teaches).select("toxic", word.alias("word")).groupBy("word").agg(count(1).alias("toxic"), count(0).alias("ordinary"))
+    words = teaching.select("toxic", word.alias("word")).groupBy("word").agg(count(1).alias("toxic"), count(0).alias("ordinary"))
     spelled = words.select(F.concat(F.lit(" "), "word", F.lit(" ")).alias("s"), "toxic", "ordinary")
     gram = F.expr(f"explode(transform(sequence(2, length(s)), at -> substring(s, greatest(1, at - {ORDER}), least(at, {ORDER + 1}))))")
     taught = spelled.select(gram.alias("gram"), "toxic", "ordinary").groupBy("gram")
-    taught = stored(taught.agg(F.count("*").alias("words"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "grams")
-    grams = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in taught.toLocalIterator()])
+    taught = stored(taught.agg(F.count("*").cast("double").alias("words"), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "grams")
+    counts = taught.toArrow()
+    grams = np.array(counts["gram"].to_pylist(), f"U{ORDER + 1}")
+    grams = docs.sparkSession.sparkContext.broadcast(spelling(grams, *(counts[c].to_numpy() for c in ("words", "toxic", "ordinary"))))
     name = uuid.uuid4().hex
-    seen = _with_features(known.where(~teaches), name, grams).select("features", "toxic").collect()
+    known = texts.join(F.broadcast(labelled.where(fits)), F.col("id") == F.col("doc_id")).select("text", "toxic")
+    seen = _with_features(known, name, grams).select("features", "toxic").collect()
     answers = np.array([float(r["toxic"]) for r in seen])
     rows = packed(docs, text=text_or_empty())
     if not taught.where(F.col("toxic") > 0).take(1) or not taught.where(F.col("ordinary") > 0).take(1):

@@ -34,6 +34,15 @@ def test_a_bound_on_training_keeps_the_share_of_toxic_documents(spark, documents
     assert sum(out[i]["predicted"] == (i % 10 == 0) for i in range(1400, 1500)) >= 95
 
 
+def test_rare_insults_are_learnt_from_all_labels(spark, documents):
+    rng = random.Random(7)
+    insults = ["".join(rng.choices("bdfgjkmpuvwxz", k=8)) for _ in range(60)]
+    rows = [(i, text(rng, False, 60) + (" " + rng.choice(insults) if i % 5 == 0 else "")) for i in range(1500)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(1300)], "doc_id long, toxic int")
+    out = {r["doc_id"]: r["predicted"] for r in toxicity.score(documents(rows), labels, training_documents=100).collect()}
+    assert sum(out[i] for i in range(1300, 1500, 5)) >= 35 and sum(out[i] for i in range(1300, 1500) if i % 5) <= 5
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, documents, labels):
     known = spark.createDataFrame(labels, "doc_id long, toxic int")
