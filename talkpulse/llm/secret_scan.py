@@ -23,6 +23,14 @@ FORMS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 RUN = r"[A-Za-z0-9+/_-]{20,}"
+#: Encodings by alphabet size, the first that fits counts: their strings, and how many digits and letters of each case they have.
+ALPHABETS = {
+    16: ("[0-9a-f]+|[0-9A-F]+", (10, 6)),
+    32: ("[A-Z2-7]+|[a-z2-7]+", (6, 26)),
+    36: ("[0-9A-Z]+|[0-9a-z]+", (10, 26)),
+    62: ("[0-9A-Za-z]+", (10, 26, 26)),
+    64: (".+", (10, 26, 28)),
+}
 #: Chance that two letters of ordinary text agree, and that the next character is of another class.
 TEXT_REPEAT, TEXT_CHANGE = 0.065, 0.08
 #: Bins of the false discovery search: powers of ten to this fraction.
@@ -47,10 +55,18 @@ def _matches(pattern: str, group: int, least: int, kind: str) -> Column:
     return F.when(F.col("text").rlike(pattern), found).otherwise(F.expr("cast(array() as array<struct<kind: string, start: bigint, end: bigint, run: string>>)"))
 
 
+def _class_changes(sizes: tuple[int, ...]) -> tuple[float, float]:
+    """Mean and variance, for each place, of changes between classes of these sizes in a random string."""
+    same, thrice = (sum((n / sum(sizes)) ** power for n in sizes) for power in (2, 3))
+    return 1 - same, same * (1 - same) + 2 * (thrice - same**2)
+
+
+_ALPHABET = " ".join(f"when m.run rlike '^({form})$' then {size}" for size, (form, _) in ALPHABETS.items())
+_CHANGE, _SPREAD = (" ".join(f"when {size} then {_class_changes(sizes)[i]:.6f}D" for size, (_, sizes) in ALPHABETS.items()) for i in (0, 1))
 #: SQL over ``run``: alphabet size, evenness, class changes and serial correlation of one string.
-_PROFILE = """
-transform({runs}, m -> named_struct('start', m.start, 'end', m.end, 'n', length(m.run),
-  'alphabet', case when m.run rlike '^([0-9a-f]+|[0-9A-F]+)$' then 16 when m.run rlike '^[A-Z2-7]+$' then 32 else 64 end,
+_PROFILE = f"""
+transform(runs, m -> named_struct('start', m.start, 'end', m.end, 'n', length(m.run),
+  'alphabet', case {_ALPHABET} end,
   'chars', filter(split(m.run, ''), c -> c <> '')))
 """
 _COUNTED = """
@@ -64,7 +80,7 @@ transform(profiles, p -> named_struct('start', p.start, 'end', p.end, 'n', p.n,
 _TESTED = f"""
 transform(counted, p -> named_struct('start', p.start, 'end', p.end, 'n', p.n,
   'uniform', (p.alphabet * p.squares / p.n - p.n - p.alphabet + 1) / sqrt(2D * (p.alphabet - 1)),
-  'runs', (p.changes - (p.n - 1) * if(p.alphabet = 16, 0.469D, 0.6D)) / sqrt((p.n - 1) * 0.24D),
+  'runs', (p.changes - (p.n - 1) * case p.alphabet {_CHANGE} end) / sqrt((p.n - 1) * case p.alphabet {_SPREAD} end),
   'serial', sqrt(p.n) * aggregate(sequence(1, p.n - 1), 0D, (s, i) -> s + (p.codes[i] - p.mean) * (p.codes[i - 1] - p.mean))
       / greatest(1D, aggregate(p.codes, 0D, (s, c) -> s + power(c - p.mean, 2))),
   'even', ((p.alphabet - 1 + p.n * (p.alphabet * if(p.alphabet = 16, 0.25D, {TEXT_REPEAT}D) - 1)) - (p.alphabet * p.squares / p.n - p.n))
@@ -90,7 +106,7 @@ def scan(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
     known = F.concat(*[_matches(p, g, n, kind) for kind, (p, g, n) in FORMS.items()])
     rows = rows.select("row", known.alias("known"), _matches(RUN, 0, 20, "random").alias("runs"))
     rows = rows.withColumn("runs", F.expr("filter(runs, r -> not exists(known, k -> k.start < r.end and r.start < k.end))"))
-    rows = rows.withColumn("profiles", F.expr(_PROFILE.format(runs="runs"))).withColumn("counted", F.expr(_COUNTED))
+    rows = rows.withColumn("profiles", F.expr(_PROFILE)).withColumn("counted", F.expr(_COUNTED))
     rows = rows.withColumn("tested", F.expr(_TESTED)).select("row", "known", "tested", F.expr(_SUSPECTS.format(bins=BINS)).alias("suspects"))
 
     # For each class of length: the least evidence at which expected chance finds stay below the rate.
