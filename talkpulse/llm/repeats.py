@@ -7,9 +7,10 @@ suffixes mostly share, so that a whole stretch of them travels together.
 1. Documents list their leading tokens.  Splitters drawn from a sample deal
    the tokens out to ranges, and each range finds those that several documents
    have.
-2. Documents send the stretches whose leading token is shared to its range,
-   which sorts their suffixes and compares neighbours: all but those of the
-   smallest ``doc_id`` are repeats.
+2. Each part of the documents compares the suffixes of stretches whose leading
+   token is shared: all but those of the part's smallest ``doc_id`` are repeats.
+   Only the others go to the token's range, which compares them once more.  A
+   text with any number of copies thus reaches a range once for each part.
 3. Documents drop the bytes that repeats cover.
 
 Equal suffixes have equal leading tokens, so none lie across two ranges.
@@ -71,6 +72,46 @@ def leading_tokens(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]
     return (lowest[edges[:-1]] >> np.uint64(1)).astype(np.int64), edges
 
 
+def _compared(blob: np.ndarray, places: np.ndarray, ids: np.ndarray, sizes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each suffix of stretches at ``places``: its stretch, its place there, and whether a smaller document has it."""
+    suffixes = sizes - size + 1
+    owner = np.repeat(np.arange(len(ids)), suffixes)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)
+    again = np.zeros(len(owner), bool)
+    if len(owner):
+        at = places[owner] + inside
+        spelled = Rolling(blob).between(at, at + size)
+        # Quicksort by string; among equal ones only the smallest document matters.
+        order = np.argsort(spelled)
+        spelled, docs_in_order = spelled[order], ids[owner[order]]
+        heads = np.flatnonzero(np.concatenate([[True], spelled[1:] != spelled[:-1]]))
+        again[order] = docs_in_order > np.repeat(np.minimum.reduceat(docs_in_order, heads), np.diff(np.append(heads, len(order))))
+    return owner, inside, again
+
+
+def _runs(marked: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of neighbouring marked suffixes of one stretch."""
+    apart = np.concatenate([[True], owner[1:] != owner[:-1], [True]]) if len(owner) else np.ones(1, bool)
+    edge = np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8))
+    return np.flatnonzero(marked & ((edge[:-1] == 1) | apart[:-1])), np.flatnonzero(marked & ((edge[1:] == -1) | apart[1:]))
+
+
+def thinned(blob: np.ndarray, stretches: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """What of ``stretches`` the smallest document among them has, and the repeats in the others.
+
+    Stretches are columns of ``token, doc_id, key, start, size, place in blob``,
+    repeats are columns of ``key, start, end``.
+    """
+    led, ids, keys, starts, sizes, places = stretches
+    owner, inside, again = _compared(blob, places, ids, sizes, size)
+    first, last = _runs(~again, owner)
+    of, shift = owner[first], inside[first]
+    left = np.stack([led[of], ids[of], keys[of], starts[of] + shift, inside[last] - shift + size, places[of] + shift])
+    first, last = _runs(again, owner)
+    of = owner[first]
+    return left, np.stack([keys[of], starts[of] + inside[first], starts[of] + inside[last] + size])
+
+
 def _texts(packed: pa.Table) -> Iterator[tuple[int, int, bool, np.ndarray]]:
     """``doc_id, key, known, bytes`` of each packed document."""
     for row in packed.select(["ids", "keys", "known", "sizes", "blob"]).to_batches(max_chunksize=1):
@@ -110,7 +151,7 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
 
     text_spark, text_arrow = _schema("part ids keys known sizes blob")
     token_spark, token_arrow = _schema("part ids keys tokens")
-    stretch_spark, stretch_arrow = _schema("part ids keys starts sizes blob")
+    stretch_spark, stretch_arrow = _schema("part ids keys starts sizes blob known_keys known_starts known_ends")
     repeat_spark, repeat_arrow = _schema("part keys starts ends")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,34 +193,24 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
                 taken.append(np.stack([led[mine], np.full(len(mine), doc), np.full(len(mine), key), edges[mine], lengths, edges[mine] + at]))
                 held.append(text)
                 at += len(text)
-        led, ids, keys, starts, sizes, places = np.concatenate(taken, axis=1)
-        held, ranges, rows = np.concatenate(held), range_of(led), []
+        held, none = np.concatenate(held), np.empty(0, np.int64)
+        (led, ids, keys, starts, sizes, places), again = thinned(held, np.concatenate(taken, axis=1), size)
+        # Repeats found here pass through the range of this part's number, which evens them out.
+        rows = [[texts["part"][0].as_py(), none, none, none, none, zstandard.compress(b""), *again]] if again.size else []
+        ranges = range_of(led)
         for part in np.unique(ranges):
             mine = np.flatnonzero(ranges == part)
             shift = np.repeat(places[mine] - np.cumsum(sizes[mine]) + sizes[mine], sizes[mine])
-            rows.append([part, ids[mine], keys[mine], starts[mine], sizes[mine], zstandard.compress(held[shift + np.arange(len(shift))].tobytes())])
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, stretch_arrow.types)], schema=stretch_arrow)
+            rows.append([part, ids[mine], keys[mine], starts[mine], sizes[mine], zstandard.compress(held[shift + np.arange(len(shift))].tobytes()), none, none, none])
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 9, stretch_arrow.types)], schema=stretch_arrow)
 
     def compared(table: pa.Table) -> pa.Table:
         ids, keys, starts, sizes = (_flat(table, c) for c in ("ids", "keys", "starts", "sizes"))
         blob = np.concatenate([np.frombuffer(zstandard.decompress(b.as_py()), np.uint8) for b in table["blob"]])
-        suffixes = sizes - size + 1
-        owner = np.repeat(np.arange(len(ids)), suffixes)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(suffixes) - suffixes, suffixes)
-        at = np.repeat(np.cumsum(sizes) - sizes, suffixes) + inside
-        spelled = Rolling(blob).between(at, at + size)
-        # Quicksort by string; among equal ones only the smallest document matters.
-        order = np.argsort(spelled)
-        spelled, docs_in_order = spelled[order], ids[owner[order]]
-        heads = np.flatnonzero(np.concatenate([[True], spelled[1:] != spelled[:-1]]))
-        again = np.zeros(len(owner), bool)
-        again[order] = docs_in_order > np.repeat(np.minimum.reduceat(docs_in_order, heads), np.diff(np.append(heads, len(order))))
-        # Neighbouring repeats of a stretch become one run.
-        edge = np.diff(np.concatenate([[False], again, [False]]).astype(np.int8))
-        begins = again & ((edge[:-1] == 1) | (inside == 0))
-        ends = again & ((edge[1:] == -1) | (inside == suffixes[owner] - 1))
-        keys, starts = keys[owner], starts[owner] + inside
-        return _deal(part_of(keys[begins]), {"keys": keys[begins], "starts": starts[begins], "ends": starts[ends] + size}, repeat_arrow)
+        repeats = thinned(blob, np.stack([ids, ids, keys, starts, sizes, np.cumsum(sizes) - sizes]), size)[1]
+        known = np.stack([_flat(table, c) for c in ("known_keys", "known_starts", "known_ends")])
+        keys, starts, ends = np.concatenate([repeats, known], axis=1)
+        return _deal(part_of(keys), {"keys": keys, "starts": starts, "ends": ends}, repeat_arrow)
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
         keys, starts, ends = (_flat(repeats, c) for c in ("keys", "starts", "ends"))

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from talkpulse.llm import repeats
 
 
@@ -33,6 +35,24 @@ def test_same_bytes_as_brute_force(spark, documents, monkeypatch):
     assert all(sum(s["end"] - s["start"] for s in r["removed"]) == r["n_bytes"] - len(r["kept"]) for r in out)
 
 
+def test_copies_leave_a_part_once():
+    text = np.frombuffer(bytes(random.Random(3).choices(range(97, 123), k=200)), np.uint8)
+    copies = np.array([[1, doc, doc, 0, 200, at * 200] for at, doc in enumerate([5, 3, *range(6, 500)])]).T
+    left, again = repeats.thinned(np.tile(text, copies.shape[1]), copies, 50)
+    assert left.T.tolist() == [[1, 3, 3, 0, 200, 200]]
+    assert again.T.tolist() == [[doc, 0, 200] for doc in (5, *range(6, 500))]
+
+
+def test_many_copies_of_one_text(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 20_000)
+    rng = random.Random(4)
+    prose = lambda n: "".join(rng.choices("abcde ", k=n))
+    copied = prose(400)
+    rows = [(i, copied if i % 3 == 0 else prose(100) + copied[100:200] * (i % 3 - 1) + prose(100)) for i in range(1, 600)]
+    out = repeats.remove_repeats(documents(rows)).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["kept"], len(r["removed"])) for r in out} == brute(rows)
+
+
 def test_rows_without_id_take_no_part(documents):
     out = repeats.remove_repeats(documents([(None, "a" * 80), (None, "a" * 80), (7, "a" * 80), (7, "a" * 80)])).collect()
     assert len(out) == 4 and all(r["kept"] == b"a" * 80 for r in out)
