@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document already has, by sorting suffixes.
+"""Removing passages that an earlier document already has, by fingerprints of suffixes.
 
 A suffix matters only through its first 50 bytes.  Its leading token is the
 16-byte string with the smallest fingerprint among those, which neighbouring
