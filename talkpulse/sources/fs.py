@@ -26,6 +26,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller made itself; one that is not there is no error."""
+    fs, hpath = _status(spark, path)
+    fs.delete(hpath, True)
+
+
 def committed_folders(spark: SparkSession, path: str) -> list[str]:
     """Folders below ``path`` whose write was finished, marked by ``_SUCCESS``."""
     fs, hpath = _status(spark, path)
