@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkpulse.llm import bpe, licences, mixing, near_text, near_vectors, repeats, secret_scan, top_k, toxicity
-from talkpulse.llm.frames import read
+from talkpulse.llm import bpe, centroids, codebooks, languages, licences, mixing, near_text, near_vectors, repeats, secret_scan, top_k, toxicity
+from talkpulse.llm.frames import read, stored
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -89,3 +89,35 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
     return near_text.near_duplicates(read(spark, folder, "documents"), shingle_words=2)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the labelled ones is held out to measure it."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read(spark, folder, "documents")
+    found = languages.identify(docs.select("doc_id", "text"), docs.where(~held_out).select("text", "lang"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster and squared distance, with the sums of those and a digest of the centroid."""
+    found, final = centroids.cluster(read(spark, folder, "embeddings"))
+    sums = {r["cluster"]: r["s"] for r in found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("s")).collect()}
+    by_cluster = lambda values: F.get(F.array(*map(F.lit, values)), "cluster")
+    spelled = [",".join(map(str, c)) for c in final.tolist()] or [""]
+    fits = lambda total: F.lit(str(total)).try_cast("long")  # null where even 64 bits do not hold a sum
+    return found.select(
+        "vec_id", "cluster", "distance",
+        F.get(F.array(*[fits(sums.get(i, 0)) for i in range(len(spelled))]), "cluster").alias("cluster_inertia"),
+        fits(sum(sums.values())).alias("inertia"), F.sha2(by_cluster(spelled).cast("binary"), 256).alias("centroid_sha256"),
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    found, books = codebooks.compress(read(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    found = stored(found.select("vec_id", "label", "code", "error"), "codes")
+    total = F.sum(F.col("error").cast("decimal(38,0)")).try_cast("long")
+    labels = found.groupBy(F.col("label").alias("of")).agg(total.alias("label_error"))
+    digest = F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))).cast("binary"), 256)
+    return found.join(labels, found["label"].eqNullSafe(labels["of"])).select("vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
