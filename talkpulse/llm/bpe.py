@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 import unicodedata
 from collections import defaultdict
 from functools import lru_cache
@@ -74,20 +75,23 @@ class WordCodec:
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")")
         self.letters = dict(enumerate(byte_letters()))
         marked = lambda token: token[: -len(END)] + STOP if token.endswith(END) and token != END else token
-        self.ids = {marked(token): i for token, i in vocabulary.items()}
+        self.ids = {marked(token): i.to_bytes(4, sys.byteorder) for token, i in vocabulary.items()}
         self.rank: dict[tuple[str, str], int] = {}
         self.parts: dict[str, tuple[int, str, str]] = {}
         for rank, (left, right) in enumerate(model["model"]["merges"]):
             left, right = marked(left), marked(right)
             self.rank[left, right] = rank
             self.parts.setdefault(left + right, (rank, left, right))
+        whole = {t for t in self.ids if t not in self.parts or self._boundary_holds(*self.parts[t][1:], before=self.parts[t][0])}
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
-            if token not in self.parts or self._boundary_holds(*self.parts[token][1:], before=self.parts[token][0]):
-                self.automaton.add_word(token, token)
+        for token in whole:
+            self.automaton.add_word(token, token)
         self.automaton.make_automaton()
+        #: The longest token that each one starts with, itself apart.
+        self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in whole), "") for t in whole}
         self.compatible = Recent(lambda pair: self._boundary_holds(*pair))
-        self.chunks = Recent(lambda chunk: " ".join(str(i) for part in WORD.findall(chunk) for i in self.encode_word(part)))
+        self.words = Recent(self.encode_word)
+        self.chunks = Recent(lambda chunk: self.encode_word(chunk) if chunk.isalpha() else b"".join(map(self.encode_word, WORD.findall(chunk))))
         names = {i: t for t, i in (*vocabulary.items(), *self.specials.items())}
         spelled = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
         self.arena = np.frombuffer(b"".join(spelled), np.uint8)
@@ -112,50 +116,54 @@ class WordCodec:
             else:
                 before, right = made_right + 1, self.parts[right][1]
 
-    def encode_word(self, word: str) -> list[int]:
-        text = "".join(map(self.letters.__getitem__, word.encode())) + STOP
+    def encode_word(self, word: str) -> bytes:
+        """Ids of one word, each as four bytes."""
+        plain = word.isascii() and word.isprintable()  # then each letter stands for itself
+        text = (word if plain else "".join(map(self.letters.__getitem__, word.encode()))) + STOP
         # Mostly the longest tokens one after another fit together, and then they are the answer.
         tokens = [token for _, token in self.automaton.iter_long(text)]
-        if sum(map(len, tokens)) < len(text) or not all(map(self.compatible.__getitem__, zip(tokens, tokens[1:]))):
-            tokens = self._backtrack(text)
-        return [self.ids[token] for token in tokens]
-
-    def _backtrack(self, text: str) -> list[str]:
-        options: list[list[str]] = [[] for _ in text]  # by start, the shortest first
-        for last, token in self.automaton.iter(text):
-            options[last + 1 - len(token)].append(token)
-        path: list[tuple[int, int, str]] = []
+        fits = [*map(self.compatible.__getitem__, zip(tokens, tokens[1:]))]
+        if not all(fits) or sum(map(len, tokens)) < len(text):
+            tokens = self._backtrack(text, tokens[: [*fits, False].index(False) + 1])
+        return b"".join(map(self.ids.__getitem__, tokens))
+
+    def _longest(self, text: str, at: int) -> str:
+        """The longest token that starts at a place, or nothing."""
+        start = text[at : at + self.automaton.longest_prefix(text[at:])]
+        while start and start not in self.shorter:
+            start = start[:-1]
+        return start
+
+    def _backtrack(self, text: str, path: list[str]) -> list[str]:
+        """Carries on from tokens that fit together, stepping back where nothing follows them."""
         dead: set[int] = set()
-        at, choice = 0, 1
+        at = sum(map(len, path))
+        token = self._longest(text, at)
         while at < len(text):
-            here = options[at]
-            while choice <= len(here):
-                token = here[-choice]
-                if at + len(token) not in dead and (not path or self.compatible[path[-1][2], token]):
-                    path.append((at, choice, token))
-                    at, choice = at + len(token), 1
-                    break
-                choice += 1
+            while token and (at + len(token) in dead or (path and not self.compatible[path[-1], token])):
+                token = self.shorter[token]
+            if token:
+                path.append(token)
+                at += len(token)
+                token = self._longest(text, at)
             else:
                 dead.add(at)
-                at, choice, _ = path.pop()
-                choice += 1
-        return [token for _, _, token in path]
+                last = path.pop()
+                at, token = at - len(last), self.shorter[last]
+        return path
 
-    def _words_to_text(self, text: str) -> str:
-        """Ids of an ordinary stretch of text, in decimal, joined by spaces."""
+    def _words(self, text: str) -> bytes:
+        """Ids of an ordinary stretch of text."""
         if UNUSUAL.search(text):
             text = self.library.normalizer.normalize_str(text)
-            return " ".join(str(i) for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text) for i in self.encode_word(text[a:b]))
-        return " ".join(map(self.chunks.__getitem__, text.lower().split()))
+            return b"".join([self.words[text[a:b]] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)])
+        return b"".join(map(self.chunks.__getitem__, text.lower().split()))
 
     def encode(self, text: str) -> np.ndarray:
         if "<|" in text:
             pieces = self.special_split.split(text)
-            ids = " ".join(filter(None, (str(self.specials[p]) if p in self.specials else self._words_to_text(p) for p in pieces)))
-        else:
-            ids = self._words_to_text(text)
-        return np.fromstring(ids, np.int32, sep=" ") if ids else np.empty(0, np.int32)
+            return np.frombuffer(b"".join(self.specials[p].to_bytes(4, sys.byteorder) if p in self.specials else self._words(p) for p in pieces), np.int32)
+        return np.frombuffer(self._words(text), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """Spellings of the tokens, joined by spaces, gathered from one arena by offset."""
