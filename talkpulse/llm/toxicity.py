@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkpulse.llm.bpe import Recent
@@ -41,6 +41,8 @@ START = np.array([-5.0, 0, 0, 0, 1.5, 0, 0, 0, 0, 15, 0, 0, 0, 0])
 TRAINING_DOCUMENTS = 40_000
 #: Steps in which the rate of drawing them is set.
 DRAWS = 1 << 30
+#: Bits that tell most texts without a label apart.
+PLACES = 1 << 23
 #: Longer runs of letters are read as several words of this length.
 LONGEST = 40
 WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
@@ -129,6 +131,23 @@ def _with_features(docs: DataFrame, name: str, grams: Broadcast) -> DataFrame:
     return docs.withColumn("features", F.arrow_udf(measure, "array<double>")("text"))
 
 
+def _among(known: DataFrame) -> Column:
+    """Whether ``id`` may be a ``doc_id`` of ``known``: never wrong about one that is, and of fixed size."""
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(PLACES)) + 1
+    bits = known.select(place("doc_id").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    marks = np.zeros((PLACES // 32768 + 2, 4096), np.uint8)
+    for part, found in bits.collect():
+        marks[part] = np.frombuffer(found, np.uint8)
+    shared = known.sparkSession.sparkContext.broadcast(marks.ravel())
+
+    def marked(at: pa.Array) -> pa.Array:
+        at = at.to_numpy() + 32767  # the first part holds place 0 only
+        return pa.array(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0)
+
+    marked.__annotations__ = {"at": pa.Array, "return": pa.Array}
+    return F.arrow_udf(marked, "boolean")(place("id"))
+
+
 def _fit(x: np.ndarray, y: np.ndarray, pull: float = 0.1) -> np.ndarray:
     """Logistic regression by Newton's steps, pulled towards ``START``."""
     weights = START.copy()
@@ -155,11 +174,13 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, training_d
     n_labelled, toxic_share = labelled.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
     fits = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(DRAWS)) < int(DRAWS * min(0.25, training_documents / max(1, n_labelled)))
     texts = docs.select(F.col("doc_id").alias("id"), text_or_empty().alias("text"))
-    # Labels grow with the texts: dealt out by document at every size, never copied to all tasks.
-    teaching = texts.join(labelled.where(~fits).hint("shuffle_hash"), F.col("id") == F.col("doc_id"), "left")
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST}}}"), F.lit(0))))
+    word = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST}}}"), F.lit(0)))
+    # Labels grow with the texts, so both are dealt out by document; most texts have none and needn't be.
+    teachers, maybe = labelled.where(~fits), _among(labelled.where(~fits))
+    met = texts.where(maybe).select("id", word.alias("words")).join(teachers.hint("shuffle_hash"), F.col("id") == F.col("doc_id"), "left").select("toxic", "words")
+    teaching = texts.where(~maybe).select(F.lit(None).cast("int").alias("toxic"), word.alias("words")).unionByName(met)
     count = lambda kind: F.count(F.when(F.col("toxic") == kind, 1)).cast("double")
-    words = teaching.select("toxic", word.alias("word")).groupBy("word").agg(count(1).alias("toxic"), count(0).alias("ordinary"))
+    words = teaching.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(count(1).alias("toxic"), count(0).alias("ordinary"))
     spelled = words.select(F.concat(F.lit(" "), "word", F.lit(" ")).alias("s"), "toxic", "ordinary")
     gram = F.expr(f"explode(transform(sequence(2, length(s)), at -> substring(s, greatest(1, at - {ORDER}), least(at, {ORDER + 1}))))")
     taught = spelled.select(gram.alias("gram"), "toxic", "ordinary").groupBy("gram")
