@@ -14,25 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows that go to one call of the comparing function, on average.
-ROWS_TOGETHER = 10_000
+#: Bytes of a block of a bucket, at most, on average, and of the rows that go to one task's call.
+BLOCK_BYTES, BYTES_TOGETHER = 4_000_000, 16_000_000
 
 
 def compare(members: DataFrame, spread: str, work: Callable[[pa.Table, np.ndarray], list[dict]], schema: str, block: int = 1500) -> DataFrame:
-    """Runs ``work(rows, second)`` on every cell of ``members``, which has a column ``bucket``.
+    """Runs ``work(rows, second)`` on every cell of ``members``, which has the columns ``bucket`` and ``bytes``, a row's size.
 
     ``spread`` names the column that deals a large bucket's members to blocks.
     ``second`` marks the rows of the second block, which are to be compared
     with the others only; without any, all rows are compared with each other.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    blocks = F.ceil(F.col("members") / block)
-    total = sizes.agg(F.coalesce(F.sum(F.col("members") * blocks), F.lit(0))).first()[0]
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("bytes").alias("weight")).where(F.col("members") > 1)
+    blocks = F.ceil(F.greatest(F.col("members") / block, F.col("weight") / BLOCK_BYTES))
+    total = sizes.agg(F.coalesce(F.sum(F.col("weight") * blocks), F.lit(0))).first()[0]
     own = F.pmod(F.xxhash64(spread, F.lit("block")), blocks)
     dealt = members.join(sizes, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     cell = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    dealt = dealt.select("*", cell.alias("cell"), (F.col("own") > F.col("other")).alias("second")).drop("own", "other", "members")
-    parts = int(total // ROWS_TOGETHER) + 1
+    dealt = dealt.select("*", cell.alias("cell"), (F.col("own") > F.col("other")).alias("second")).drop("own", "other", "members", "weight", "bytes")
+    parts = int(total // BYTES_TOGETHER) + 1
 
     def each(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("cell").combine_chunks()

@@ -100,16 +100,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     Null, empty and blank texts have no set and link with nothing, nor do rows
     without ``doc_id``; those are kept, with a null component.
     """
-    sketched = stored(docs.select("doc_id", _sketch(text_or_empty(), shingle_words).alias("s")).select("doc_id", "s.*"), "sketches")
-    first = F.min(F.struct("doc_id", "n", "bands"))
+    return _compared(docs, percent, shingle_words).drop("text_key")
+
+
+def _compared(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """As :func:`near_duplicates`, with a hash of the text: rows may share a ``doc_id`` and differ in text."""
+    sketched = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_key"), _sketch(text_or_empty(), shingle_words).alias("s"))
+    sketched = stored(sketched.select("doc_id", "text_key", "s.*"), "sketches")
+    first = F.min(F.struct("doc_id", "text_key", "n", "bands"))
     nodes = stored(sketched.where("n > 0 and doc_id is not null").groupBy("set_id").agg(first.alias("f")).select("set_id", "f.*"), "sets")
     members = nodes.select("set_id", "doc_id", "n", F.posexplode("bands").alias("band", "key")).select("set_id", "doc_id", "n", F.xxhash64("band", "key").alias("bucket"))
     leads = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "set_id", "n")).alias("lead"), F.count("*").alias("size")).where("size > 1")
     shared = stored(members.join(leads, "bucket"), "shared")
 
-    wanted = shared.select(F.col("doc_id").alias("of"), "set_id").distinct()
+    wanted = nodes.join(shared.select("set_id").distinct(), "set_id", "left_semi").select("set_id", F.col("doc_id").alias("of"), F.col("text_key").alias("wording"))
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    held = texts.join(wanted, texts["doc_id"] == wanted["of"]).select("set_id", _shingles(F.col("text"), shingle_words).alias("shingles"))
+    held = texts.join(wanted, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("wording"))).select("set_id", _shingles(F.col("text"), shingle_words).alias("shingles"))
     held = stored(held.dropDuplicates(["set_id"]), "shingles")
 
     # With the leader of each band.
@@ -125,7 +131,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     # Bands of three or more that still hold several groups.
     labelled = shared.where("size > 2").select("bucket", "set_id").join(groups, "set_id")
     apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    left = labelled.join(apart, "bucket").join(held, "set_id")
+    left = labelled.join(apart, "bucket").join(held, "set_id").withColumn("bytes", F.size("shingles") * 8)
 
     def rest(rows: pa.Table, second: np.ndarray) -> list[dict]:
         sets, ids = list(lists(rows["shingles"])), rows["set_id"].to_pylist()
@@ -153,7 +159,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     named = stored(named.join(smallest, "component").select("set_id", "component_id"), "components")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return sketched.join(named, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
+        "doc_id", "text_key", F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
     )
 
 
@@ -165,6 +171,13 @@ def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    dropped = stored(near_duplicates(docs, percent, shingle_words).where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct(), "dropped")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
+    """``docs`` with one document of each group of near duplicates, and one row of those that repeat with ``doc_id`` and text."""
+    found = stored(_compared(docs, percent, shingle_words).where(F.col("doc_id").isNotNull()), "compared")
+    gone = found.where(~F.col("kept")).select(F.col("doc_id").alias("gone")).distinct()
+    left = docs.join(stored(gone, "gone"), docs["doc_id"] == F.col("gone"), "left_anti")
+    again = found.where("kept").groupBy("doc_id", "text_key").count().where("count > 1").select(F.col("doc_id").alias("again")).distinct()
+    again = stored(again, "repeated_rows")
+    if again.isEmpty():
+        return left
+    once = left.join(again, left["doc_id"] == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(again, left["doc_id"] == F.col("again"), "left_anti").unionByName(once)

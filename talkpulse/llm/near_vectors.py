@@ -70,7 +70,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     nodes = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     nodes = stored(nodes.withColumn("codes", _codes("embedding")), "codes")
     members = nodes.select("id", "copies", "embedding", "codes", F.posexplode("codes").alias("band", "code"), "label", F.size("embedding").alias("size"))
-    members = members.select("id", "copies", "embedding", "codes", F.col("band").cast("long").alias("band"), F.xxhash64("label", "size", "band", "code").alias("bucket"))
+    members = members.select("id", "copies", "embedding", "codes", F.col("band").cast("long").alias("band"), F.xxhash64("label", "size", "band", "code").alias("bucket"), (F.col("size") * 4 + BANDS * 8).alias("bytes"))
 
     def link(found: pa.Table, second: np.ndarray) -> list[dict]:
         unit = _unit(list(lists(found["embedding"])))

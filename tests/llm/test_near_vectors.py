@@ -35,7 +35,7 @@ def test_links_and_components_against_brute_force(spark, monkeypatch):
 
 
 def test_large_buckets_are_cut_into_blocks(spark):
-    members = spark.range(95).selectExpr("id", "id % 2 as bucket")
+    members = spark.range(95).selectExpr("id", "id % 2 as bucket", "8 as bytes")
 
     def count(rows, second):
         n, m = int((~second).sum()), int(second.sum())
