@@ -23,6 +23,9 @@ FORMS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 RUN = r"[A-Za-z0-9+/_-]{20,}"
+#: Characters of a piece of text, about; work grows with the square of the matches inside one.
+PIECE = 4000
+_PIECE_END = rf"""(?s).{{{PIECE}}}.*?(?:[^:=\x20"']\x20(?![\x20:=])|\z)|.+"""
 #: Encodings by alphabet size, the first that fits counts: their strings, and how many digits and letters of each case they have.
 ALPHABETS = {
     16: ("[0-9a-f]+|[0-9A-F]+", (10, 6)),
@@ -37,22 +40,40 @@ TEXT_REPEAT, TEXT_CHANGE = 0.065, 0.08
 BINS = 4
 
 
-def _matches(pattern: str, group: int, least: int, kind: str) -> Column:
-    """Leftmost non-overlapping matches as ``kind, start, end, run``, placed by the lengths of the pieces between them."""
-    form = F.lit(pattern)
-    between, whole, held = (F.split("text", pattern, -1), F.regexp_extract_all("text", form, F.lit(0)), F.regexp_extract_all("text", form, F.lit(group)))
-    pieces = F.arrays_zip(between.alias("gap"), whole.alias("run"), held.alias("held"))
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, end: int, run: string, held: string>>)").alias("found"))
+def _pieces(text: Column) -> Column:
+    """A text as pieces of some ``PIECE`` characters, cut at spaces that no secret can hold, each with its start and end."""
+    cut = F.when(F.length(text) <= PIECE, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(_PIECE_END), F.lit(0)))
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr("cast(array() as array<struct<at: bigint, end: bigint, text: string>>)").alias("found"))
+    step = lambda s, p: F.struct((s["at"] + F.length(p)).alias("at"), F.concat(s["found"], F.array(F.struct(s["at"].alias("at"), (s["at"] + F.length(p)).alias("end"), p.alias("text")))).alias("found"))
+    return F.aggregate(cut, start, step, lambda s: s["found"])
 
-    def step(state, piece):
-        at = state["at"] + F.length(piece["gap"])
-        end = at + F.coalesce(F.length(piece["run"]), F.lit(0))
-        span = F.struct(at.alias("start"), end.alias("end"), piece["run"].alias("run"), piece["held"].alias("held"))
-        return F.struct(end.alias("at"), F.when(piece["run"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span))).alias("found"))
 
-    found = F.filter(F.aggregate(pieces, start, step, lambda s: s["found"]), lambda m: F.length(m["held"]) >= least)
-    found = F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].cast("long").alias("start"), m["end"].cast("long").alias("end"), m["run"].alias("run")))
-    return F.when(F.col("text").rlike(pattern), found).otherwise(F.expr("cast(array() as array<struct<kind: string, start: bigint, end: bigint, run: string>>)"))
+def _matches(piece: Column, pattern: str, group: int, least: int, kind: str) -> Column:
+    """Leftmost non-overlapping matches as ``kind, start, end, run``, placed by the lengths of what lies between them."""
+    form, text = F.lit(pattern), piece["text"]
+    between, whole, held = (F.split(text, pattern, -1), F.regexp_extract_all(text, form, F.lit(0)), F.regexp_extract_all(text, form, F.lit(group)))
+    parts = F.arrays_zip(between.alias("gap"), whole.alias("run"), held.alias("held"))
+    start = F.struct(piece["at"].alias("at"), F.expr("cast(array() as array<struct<start: bigint, end: bigint, run: string, held: string>>)").alias("found"))
+
+    def step(state, part):
+        at = state["at"] + F.length(part["gap"])
+        end = at + F.coalesce(F.length(part["run"]), F.lit(0))
+        span = F.struct(at.alias("start"), end.alias("end"), part["run"].alias("run"), part["held"].alias("held"))
+        return F.struct(end.alias("at"), F.when(part["run"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span))).alias("found"))
+
+    found = F.filter(F.aggregate(parts, start, step, lambda s: s["found"]), lambda m: F.length(m["held"]) >= least)
+    found = F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["run"].alias("run")))
+    return F.when(text.rlike(pattern), found).otherwise(F.expr("cast(array() as array<struct<kind: string, start: bigint, end: bigint, run: string>>)"))
+
+
+def _found(piece: Column) -> Column:
+    """Known forms in a piece, and long runs that touch none of them."""
+    known = F.concat(*[_matches(piece, p, g, n, kind) for kind, (p, g, n) in FORMS.items()])
+    both = F.struct(known.alias("known"), _matches(piece, RUN, 0, 20, "random").alias("runs"))
+    touches = lambda r, k: (k["start"] < r["end"]) & (r["start"] < k["end"])
+    apart = lambda f: F.filter(f["runs"], lambda r: ~F.exists(f["known"], lambda k: touches(r, k)))
+    # An array of one holds what was found, so that it is not looked for again with every run.
+    return F.get(F.transform(F.array(both), lambda f: F.struct(f["known"].alias("known"), apart(f).alias("runs"))), 0)
 
 
 def _class_changes(sizes: tuple[int, ...]) -> tuple[float, float]:
@@ -103,9 +124,10 @@ def scan(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
     overlap.
     """
     rows = packed(docs, text=text_or_empty())
-    known = F.concat(*[_matches(p, g, n, kind) for kind, (p, g, n) in FORMS.items()])
-    rows = rows.select("row", known.alias("known"), _matches(RUN, 0, 20, "random").alias("runs"))
-    rows = rows.withColumn("runs", F.expr("filter(runs, r -> not exists(known, k -> k.start < r.end and r.start < k.end))"))
+    found = F.transform(_pieces(F.col("text")), _found)
+    # A generator of one row keeps what was found from being looked for again by each column below.
+    rows = rows.select("row", F.inline(F.array(F.struct(found.alias("found")))))
+    rows = rows.select("row", F.flatten("found.known").alias("known"), F.flatten("found.runs").alias("runs"))
     rows = rows.withColumn("profiles", F.expr(_PROFILE)).withColumn("counted", F.expr(_COUNTED))
     rows = rows.withColumn("tested", F.expr(_TESTED)).select("row", "known", "tested", F.expr(_SUSPECTS.format(bins=BINS)).alias("suspects"))
 
@@ -124,10 +146,18 @@ def scan(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """Documents with every span of ``secrets`` replaced by ``mark`` and ``n_chars`` counted anew; ``secrets`` goes."""
-    parts = F.expr(
-        "aggregate(secrets, named_struct('at', 0L, 'text', cast(array() as array<string>)), (s, m) -> named_struct("
-        f"'at', greatest(s.at, m.end), 'text', if(m.start < s.at, s.text, concat(s.text, array(substring(text, int(s.at + 1), int(m.start - s.at)), '{mark}')))), "
-        "s -> concat(s.text, array(substring(text, int(s.at + 1)))))"
-    )
-    text = F.when(F.size("secrets") > 0, F.array_join(parts, "")).otherwise(F.col("text"))
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop("secrets")
+    between = lambda p, start, end: F.substring(p["text"], (start - p["at"] + 1).cast("int"), (end - start).cast("int"))
+
+    def cleaned(secrets: Column, p: Column) -> Column:
+        mine = F.filter(secrets, lambda m: (m["start"] >= p["at"]) & (m["start"] < p["end"]))
+        start = F.struct(p["at"].alias("at"), F.expr("cast(array() as array<string>)").alias("text"))
+        kept = lambda s, m: F.when(m["start"] < s["at"], s["text"]).otherwise(F.concat(s["text"], F.array(between(p, s["at"], m["start"]), F.lit(mark))))
+        step = lambda s, m: F.struct(F.greatest(s["at"], m["end"]).alias("at"), kept(s, m).alias("text"))
+        return F.aggregate(mine, start, step, lambda s: F.array_join(F.concat(s["text"], F.array(between(p, s["at"], p["end"]))), ""))
+
+    # As in the scan, arrays of one and a generator of one row keep spans and pieces from being worked out again and again.
+    both = F.array(F.struct(F.col("secrets").alias("spans"), _pieces(F.col("text")).alias("pieces")))
+    text = F.get(F.transform(both, lambda b: F.array_join(F.transform(b["pieces"], lambda p: cleaned(b["spans"], p)), "")), 0)
+    text = F.when(F.size("secrets") > 0, text).otherwise(F.col("text"))
+    rows = docs.select("*", F.inline(F.array(F.struct(text.alias("_cleaned")))))
+    return rows.withColumn("text", F.col("_cleaned")).withColumn("n_chars", F.length("text").cast("long")).drop("secrets", "_cleaned")
