@@ -11,6 +11,27 @@ from pyspark.sql import types as T
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+#: Field of the element that is put behind a text before it is parsed.
+_END = "_end_of_message"
+
+
+def parse_message(text: Column, schema: T.StructType) -> Column:
+    """JSON text parsed once against a declared all-string schema; see :func:`whole_object`.
+
+    The parser stops at the end of the first value, so the text is read as
+    the first of two array elements: only behind a single whole object does
+    the second one come out as it was put there.
+    """
+    marked = T.StructType([*schema.fields, T.StructField(_END, T.StringType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(marked), _STRICT)
+
+
+def whole_object(parsed: Column) -> tuple[Column, Column]:
+    """``(struct, is_object)`` of what :func:`parse_message` returned."""
+    ended = (F.size(parsed) == 2) & F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_END].isNotNull()
+    return F.when(ended, F.get(parsed, 0)), F.coalesce(ended, F.lit(False))
+
+
 def decode_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     """Decode JSON text against a declared all-string schema.
 
@@ -20,13 +41,8 @@ def decode_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     text, text after the object, arrays, bare strings, numbers, single quotes,
     a bare ``NaN`` and empty text are false, and so is a null value (a
     tombstone), which callers tell apart with ``isNull``.
-
-    The parser stops at the end of the first value, so the text is read as
-    the first of two array elements: only a single whole object leaves two.
     """
-    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(schema), _STRICT)
-    parsed = F.when(F.size(both) == 2, F.get(both, 0))
-    return parsed, parsed.isNotNull()
+    return whole_object(parse_message(text, schema))
 
 
 def encode_object(fields: Sequence[tuple[str, Column]]) -> Column:
@@ -36,16 +52,11 @@ def encode_object(fields: Sequence[tuple[str, Column]]) -> Column:
     )
 
 
-def json_labels(line: Column, names: Sequence[str]) -> Column:
-    """Top-level fields of a JSON line as a string map.
+def number_as_written(text: Column, name: str, value: Column) -> Column:
+    """``value``, a top-level field of JSON ``text``, with a number spelled as it is there.
 
-    Each field becomes a label when it is present and not null; numbers keep
-    their JSON spelling.  A line that is not a JSON object gives no labels.
+    The parser rewrites fractions and exponents (``1.50`` becomes ``1.5``).
     """
-    schema = T.MapType(T.StringType(), T.StringType())
-    parsed = F.from_json(line, schema, {"mode": "PERMISSIVE"})
-    picked = F.map_filter(
-        parsed, lambda k, v: k.isin(*names) & v.isNotNull()
-    )
-    empty = F.create_map().cast(schema)
-    return F.when(parsed.isNull(), empty).otherwise(F.coalesce(picked, empty))
+    written = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"^-?\d+(\.|\d*[eE])") & F.coalesce(same, F.lit(False)), written).otherwise(value)

@@ -10,20 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talkpulse.functions.json_values import encode_object
 from talkpulse.functions.text import normalise_text
 from talkpulse.operators import ordered
+from talkpulse.operators.asof import counts_as_of
 from talkpulse.operators.components import connected_components
 from talkpulse.operators.popularity import current_catalog
 from talkpulse.plans import inputs
-from talkpulse.plans.sql_views import CATALOG_CTE, with_ctes
-from talkpulse.schemas import TOPIC_SESSIONS
+from talkpulse.plans.sql_views import CATALOG_CTE, REGISTRATIONS_CTE, with_ctes
+from talkpulse.schemas import ENVELOPE, TOPIC_SESSIONS
 from talkpulse.session import configure, work_dir
-from talkpulse.sources import catalog_files, envelopes, tables
+from talkpulse.sources import catalog_files, envelopes, tables, topics
 
 _CAT = with_ctes(CATALOG_CTE)
 ATTRS = ["date", "speaker", "title"]
+#: A published message remembers the record it came from.
+PUBLISHED = T.StructType([*ENVELOPE.fields, T.StructField("file_path", T.StringType()), T.StructField("modified_at", T.TimestampType()), T.StructField("record_no", T.LongType())])
 
 
 def csv_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +44,7 @@ def publish_catalog(spark: SparkSession, files: DataFrame, topic_dir: str) -> Da
     position, so a rerun over unchanged files publishes nothing.
     """
     recs = catalog_files.scan(files)
-    existing = envelopes.read_if_present(spark, topic_dir)
+    existing = envelopes.read_if_present(spark, topic_dir, PUBLISHED)
     first = 0
     if existing is not None:
         recs = recs.join(
@@ -60,18 +64,22 @@ def publish_catalog(spark: SparkSession, files: DataFrame, topic_dir: str) -> Da
     return msgs
 
 
-def catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the catalog files to a sessions envelope folder and list the messages."""
+def catalog_ingest(spark: SparkSession, folder: str, topic_dir: str | None = None) -> DataFrame:
+    """Publish the catalog files to a sessions envelope folder and list its messages.
+
+    With the ``topic_dir`` of an earlier run, records already published are
+    left alone; without one the job starts a new topic.
+    """
     configure(spark)
-    topic_dir = work_dir(spark, "sessions-topic")
-    files = tables.read_table(spark, folder, "talk_catalog_files")
-    publish_catalog(spark, files, topic_dir)
-    published = spark.read.parquet(topic_dir)
+    topic_dir = topic_dir or work_dir(spark, "sessions-topic")
+    publish_catalog(spark, tables.read_table(spark, folder, "talk_catalog_files"), topic_dir)
+    published = spark.read.schema(PUBLISHED).parquet(topic_dir)
     return published.select("file_path", "record_no", F.col("value").cast("string").alias("value"))
 
 
-def sessions_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed catalog rows of the sessions topic with message metadata."""
+def sessions_decode(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed catalog rows of the sessions topic with message metadata; malformed ones go to a quarantine."""
+    topics.set_aside(spark, folder, ["session_messages"], quarantine_dir)
     return inputs.catalog(spark, folder)
 
 
@@ -93,9 +101,9 @@ SELECT c.id, c."date", c.speaker, c.title, s.versions, s.first_seen, s.last_seen
 FROM current_catalog c JOIN s USING (id)"""
 
 
-def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Versions of each talk: a new version whenever its attributes change."""
-    cat = inputs.catalog(spark, folder).where(F.col("id").isNotNull())
+def talk_versions(catalog: DataFrame) -> DataFrame:
+    """``id, version, date, speaker, title, valid_from``: a new version whenever a talk's attributes change."""
+    cat = catalog.where(F.col("id").isNotNull())
     order = ["timestamp", "partition", "offset"]
     day = F.date_trunc("day", "timestamp")
     with_prev = ordered.previous_value(
@@ -108,9 +116,14 @@ def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
         "starts", F.when(F.col("prev").isNull() | ~same, 1).otherwise(0)
     )
     numbered = ordered.running_count(flagged, ["id"], order, day, "version", F.col("starts"))
-    versions = numbered.where(F.col("starts") == 1).select(
+    return numbered.where(F.col("starts") == 1).select(
         "id", F.col("version").cast("int").alias("version"), *ATTRS, F.col("timestamp").alias("valid_from")
     )
+
+
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each talk, with the time each one held."""
+    versions = talk_versions(inputs.catalog(spark, folder))
     nxt = versions.select(
         "id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
     )
@@ -133,6 +146,29 @@ SELECT id, version::INTEGER AS version, "date", speaker, title, valid_from,
        lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to FROM v"""
 
 
+def popularity_by_catalog_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations per talk version, each counted once under the version in force when it arrived.
+
+    Those that came before the first version count there.  Republishing a talk
+    never multiplies counts, and a new title takes over none of the old ones.
+    """
+    versions = talk_versions(inputs.catalog(spark, folder)).withColumnRenamed("id", "session_id")
+    regs = inputs.registrations(spark, folder, ["session_id", "timestamp"]).where(F.col("session_id").isNotNull())
+    counts = counts_as_of(regs, versions, "session_id", "timestamp", "valid_from", "version")
+    return versions.join(counts, ["session_id", "version"], "left").select(
+        "session_id", "version", *ATTRS, "valid_from", F.coalesce("events", F.lit(0)).alias("registrations")
+    )
+
+
+# Each registration joined to its version through the times from which versions hold.
+POPULARITY_BY_CATALOG_VERSION_SQL = with_ctes(REGISTRATIONS_CTE, CATALOG_CTE) + f"""
+, h AS ({CATALOG_HISTORY_SQL.replace("WITH " + CATALOG_CTE + chr(10) + ",", "WITH", 1)}),
+r AS (SELECT session_id, greatest(1, (SELECT max(version) FROM h WHERE h.id = registrations.session_id AND h.valid_from <= registrations."timestamp")) AS version
+      FROM registrations)
+SELECT h.id AS session_id, h.version, h."date", h.speaker, h.title, h.valid_from, count(r.session_id) AS registrations
+FROM h LEFT JOIN r ON r.session_id = h.id AND r.version = h.version GROUP BY ALL"""
+
+
 def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Talk ids published with two or more distinct attribute sets."""
     cat = inputs.catalog(spark, folder).where(F.col("id").isNotNull())
@@ -201,8 +237,6 @@ def catalog_publish_gaps(spark: SparkSession, folder: str, gap_s: int = PUBLISH_
 
 
 def _gaps_sql() -> str:
-    from talkpulse.plans.sql_views import REGISTRATIONS_CTE
-
     return with_ctes(REGISTRATIONS_CTE, CATALOG_CTE) + """
 , fr AS (SELECT session_id AS id, min("timestamp") AS first_registration FROM registrations
          WHERE session_id IS NOT NULL GROUP BY 1),

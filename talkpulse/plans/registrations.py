@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talkpulse import schemas as S
-from talkpulse.functions.json_values import decode_object, encode_object
+from talkpulse.functions.json_values import encode_object
 from talkpulse.functions.times import format_event_time, parse_event_time_exact
 from talkpulse.operators import ordered
 from talkpulse.operators.popularity import catalog_groups
@@ -23,8 +23,9 @@ _REGS = with_ctes(REGISTRATIONS_CTE)
 _BOTH = with_ctes(REGISTRATIONS_CTE, CATALOG_CTE)
 
 
-def registrations_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed registrations with message metadata and the computed event time."""
+def registrations_decode(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed registrations with message metadata and the computed event time; malformed ones go to a quarantine."""
+    topics.set_aside(spark, folder, ["registration_messages"], quarantine_dir)
     return inputs.registrations(spark, folder)
 
 
@@ -39,14 +40,7 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     They are written to their own table (with topic, partition and offset,
     enough to find and replay them) and read back from it.
     """
-    configure(spark)
-    parts = [
-        topics.quarantine(tables.read_table(spark, folder, name))
-        for name in ("registration_messages", "session_messages")
-    ]
-    target = work_dir(spark, "quarantine")
-    parts[0].unionByName(parts[1]).write.mode("append").parquet(target)
-    return spark.read.parquet(target).select("topic", "partition", "offset", "timestamp", "raw")
+    return topics.set_aside(spark, folder, ["registration_messages", "session_messages"])
 
 
 # Non-null values of either input topic that are not JSON objects.
@@ -73,24 +67,23 @@ ISSUES = ["null_value", "malformed", "missing_key", "numeric_key", "bad_time", "
 def _issue_flags(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema, key, declared = _DECLARED[name]
     msgs = tables.read_table(spark, folder, name)
-    text = msgs["value"].cast("string")
-    parsed, is_object = decode_object(text, schema)
-    keys = F.json_object_keys(text)
-    extra = F.size(F.array_except(keys, F.array(*[F.lit(f) for f in declared]))) > 0
+    rows = topics.parsed_once(msgs.select("topic", "partition", "offset", msgs["value"].cast("string").alias("text")), j=(F.col("text"), schema))
+    extra = F.size(F.array_except(F.json_object_keys("text"), F.array(*[F.lit(f) for f in declared]))) > 0
     # The JSON type of the top-level key field, read through a VARIANT.
-    key_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant"))
+    key_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json("text"), f"$.{key}", "variant"))
     numeric = F.coalesce(key_type.rlike("^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"), F.lit(False))
+    is_object = F.col("j_ok")
     if name == "registration_messages":
-        bad_time = is_object & parse_event_time_exact(parsed["reg_ts"]).isNull()
+        bad_time = is_object & parse_event_time_exact(F.col("j.reg_ts")).isNull()
     else:
         bad_time = F.lit(False)
-    flags = msgs.select(
+    flags = rows.select(
         "topic",
         "partition",
         "offset",
-        msgs["value"].isNull().alias("null_value"),
-        (msgs["value"].isNotNull() & ~is_object).alias("malformed"),
-        (is_object & parsed[key].isNull()).alias("missing_key"),
+        F.col("text").isNull().alias("null_value"),
+        (F.col("text").isNotNull() & ~is_object).alias("malformed"),
+        (is_object & F.col("j")[key].isNull()).alias("missing_key"),
         (is_object & numeric).alias("numeric_key"),
         bad_time.alias("bad_time"),
         (is_object & extra).alias("extra_fields"),
@@ -536,15 +529,13 @@ def registrations_by_client(spark: SparkSession, folder: str) -> DataFrame:
     """
     configure(spark)
     msgs = tables.read_table(spark, folder, "registration_messages")
-    text = msgs["value"].cast("string")
-    parsed, is_object = decode_object(text, _CLIENT_VALUE)
-    rows = msgs.where(is_object).select(
+    rows = topics.objects(msgs, _CLIENT_VALUE).select(
         "partition",
         "offset",
         "timestamp",
-        parsed["client"].alias("client"),
-        parsed["session_id"].isNull().alias("missing_id"),
-        parse_event_time_exact(parsed["reg_ts"]).isNull().alias("bad_time"),
+        "j.client",
+        F.col("j.session_id").isNull().alias("missing_id"),
+        parse_event_time_exact(F.col("j.reg_ts")).isNull().alias("bad_time"),
     ).distinct()
     return rows.groupBy("client").agg(
         F.count(F.lit(1)).alias("messages"),

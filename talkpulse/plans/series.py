@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talkpulse.operators import series as S
-from talkpulse.operators.changelog import history_entries
+from talkpulse.operators.changelog import HISTORY, history_entries
 from talkpulse.plans import inputs
 from talkpulse.plans.sql_views import CHANGELOG_CTE, with_ctes
 from talkpulse.session import work_dir
@@ -29,12 +29,12 @@ def land_history(spark: SparkSession, folder: str, history_dir: str | None = Non
     entries = history_entries(inputs.changelog(spark, folder))
     # Let AQE size the files per day instead of writing one per task and day.
     entries.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
-    return spark.read.parquet(target)
+    return read_history(spark, target)
 
 
 def read_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """A history table written by :func:`land_history` or the history stream."""
-    return spark.read.parquet(history_dir)
+    return spark.read.schema(HISTORY).parquet(history_dir)
 
 
 def title_series(

@@ -37,6 +37,8 @@ def _strings(*names: str) -> T.StructType:
 REGISTRATION_VALUE = _strings("session_id", "reg_ts")
 # Payload of the ``sessions`` topic (one catalog row).
 SESSION_VALUE = _strings("id", "date", "speaker", "title")
+# Payload of the ``session-rooms`` topic: a catalog row and the room the talk is planned in.
+ROOM_VALUE = _strings("id", "date", "speaker", "title", "room")
 # Key and value of the ``sessions-popularity`` upsert topic.  ``registrations``
 # is read as text so that non-numeric values survive decoding.
 POPULARITY_KEY = _strings("session_id")

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talkpulse.sources import fs
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet folder at ``path``, or None when nothing was written there yet."""
-    return spark.read.parquet(path) if fs.exists(spark, path) else None
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet files below ``path``, or None when nothing was written there yet."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path) if fs.exists(spark, path) else None
 
 
 def to_envelopes(

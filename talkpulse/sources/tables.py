@@ -17,6 +17,7 @@ SCHEMAS = {
     "session_messages": ENVELOPE,
     "registration_messages": ENVELOPE,
     "popularity_changelog": ENVELOPE,
+    "room_messages": ENVELOPE,
     "talk_catalog_files": TEXT_FILE,
     "host_log_files": TEXT_FILE,
 }

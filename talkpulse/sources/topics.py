@@ -10,12 +10,17 @@ only narrow, typed columns cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from talkpulse import schemas as S
-from talkpulse.functions.json_values import decode_object
+from talkpulse.functions.json_values import parse_message, whole_object
 from talkpulse.functions.times import parse_event_time
+from talkpulse.session import configure, work_dir
+from talkpulse.sources import tables
 
 MESSAGE_ID = ["partition", "offset"]
 #: A decimal number; a cast alone also takes forms such as "3d".
@@ -33,15 +38,24 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def _parsed_once(messages: DataFrame, text: Column, schema) -> DataFrame:
-    """``messages`` plus ``j`` (the decoded struct) and ``ok`` (value is an object).
+def parsed_once(messages: DataFrame, **texts: tuple[Column, T.StructType]) -> DataFrame:
+    """``messages`` plus, for each named ``(text, schema)``, the decoded struct ``name`` and ``name_ok``.
 
-    The parse sits below a one-row generator so that the optimizer cannot
-    push the validity filter below it and parse every value twice.
+    ``name_ok`` tells whether the text is one JSON object.  The parses sit in a
+    generator of one row, so that whatever is computed from them above, each
+    text is parsed once.
     """
-    parsed, is_object = decode_object(text, schema)
-    present = messages.where(messages["value"].isNotNull())
-    return present.select("*", F.inline(F.array(F.struct(parsed.alias("j"), is_object.alias("ok")))))
+    raw = F.struct(*[parse_message(text, schema).alias(f"_raw_{name}") for name, (text, schema) in texts.items()])
+    rows = messages.select("*", F.inline(F.array(raw)))
+    found = {name: whole_object(F.col(f"_raw_{name}")) for name in texts}
+    columns = [c for name, (value, ok) in found.items() for c in (value.alias(name), ok.alias(f"{name}_ok"))]
+    return rows.select(*messages.columns, *columns)
+
+
+def objects(messages: DataFrame, schema: T.StructType) -> DataFrame:
+    """Position, time and decoded value ``j`` of messages that hold a JSON object."""
+    present = messages.where(messages["value"].isNotNull()).select("partition", "offset", "timestamp", "value")
+    return parsed_once(present, j=(value_text(present), schema)).where("j_ok")
 
 
 def _narrow(rows: DataFrame, columns, unique: bool) -> DataFrame:
@@ -63,8 +77,7 @@ def registrations(messages: DataFrame, unique: bool = True, columns=None) -> Dat
     narrows the rows (the message position is always kept) before copies
     are removed, so the de-duplication shuffle carries only what is used.
     """
-    decoded = _parsed_once(messages.select("partition", "offset", "timestamp", "value"), value_text(messages), S.REGISTRATION_VALUE)
-    rows = decoded.where("ok").select(
+    rows = objects(messages, S.REGISTRATION_VALUE).select(
         "partition",
         "offset",
         "timestamp",
@@ -77,8 +90,7 @@ def registrations(messages: DataFrame, unique: bool = True, columns=None) -> Dat
 
 def catalog_rows(messages: DataFrame, unique: bool = True, columns=None) -> DataFrame:
     """Catalog rows: ``partition, offset, timestamp, id, date, speaker, title``."""
-    decoded = _parsed_once(messages.select("partition", "offset", "timestamp", "value"), value_text(messages), S.SESSION_VALUE)
-    rows = decoded.where("ok").select(
+    rows = objects(messages, S.SESSION_VALUE).select(
         "partition",
         "offset",
         "timestamp",
@@ -89,14 +101,41 @@ def catalog_rows(messages: DataFrame, unique: bool = True, columns=None) -> Data
 
 def quarantine(messages: DataFrame, unique: bool = True) -> DataFrame:
     """Messages whose value is present but not a JSON object, raw text kept."""
-    text = value_text(messages)
-    parsed, is_object = decode_object(text, S.SESSION_VALUE)
-    rows = messages.where(messages["value"].isNotNull() & ~is_object).select(
-        "topic", "partition", "offset", "timestamp", text.alias("raw")
+    present = messages.where(messages["value"].isNotNull())
+    rows = parsed_once(present, j=(value_text(present), S.SESSION_VALUE)).where("not j_ok").select(
+        "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("raw")
     )
     return unique_messages(rows) if unique else rows
 
 
+def set_aside(spark: SparkSession, folder: str, names: list[str], quarantine_dir: str | None = None) -> DataFrame:
+    """Writes the malformed messages of captured topics to a quarantine table and returns it.
+
+    It is a new table: ``quarantine_dir``, where given, must not exist yet.
+    """
+    configure(spark)
+    target = quarantine_dir or work_dir(spark, "quarantine")
+    bad = reduce(DataFrame.unionByName, [quarantine(tables.read_table(spark, folder, name)) for name in names])
+    bad.write.parquet(target)
+    return spark.read.schema(bad.schema).parquet(target)
+
+
+def room_plans(messages: DataFrame) -> DataFrame:
+    """Rooms that talks are planned in: ``partition, offset, timestamp, id, date, room, seats``.
+
+    ``seats`` is null unless the message holds a JSON integer.
+    """
+    seats = F.try_variant_get(F.try_parse_json(F.col("value").cast("string")), "$.seats", "variant")
+    with_seats = messages.where(messages["value"].isNotNull()).select(
+        "partition", "offset", "timestamp", "value",
+        F.when(F.schema_of_variant(seats) == "BIGINT", seats.try_cast("bigint")).alias("seats"),
+    )
+    rows = parsed_once(with_seats, j=(value_text(with_seats), S.ROOM_VALUE)).where("j_ok").select(
+        "partition", "offset", "timestamp", "j.id", "j.date", "j.room", "seats"
+    )
+    return unique_messages(rows)
+
+
 def changelog_records(messages: DataFrame, unique: bool = True) -> DataFrame:
     """Records of the popularity upsert topic.
 
@@ -105,24 +144,24 @@ def changelog_records(messages: DataFrame, unique: bool = True) -> DataFrame:
     and the value fields ``date, title, speaker, registrations_text`` plus
     ``value_session_id``.
     """
-    key_text = messages["key"].cast("string")
-    line = value_text(messages)
-    key, _ = decode_object(key_text, S.POPULARITY_KEY)
-    value, is_object = decode_object(line, S.POPULARITY_VALUE)
-    rows = messages.select(
+    texts = messages.select(
+        "topic", "partition", "offset", "timestamp", messages["key"].cast("string").alias("key_text"), value_text(messages).alias("line")
+    )
+    parsed = parsed_once(texts, k=(texts["key_text"], S.POPULARITY_KEY), v=(texts["line"], S.POPULARITY_VALUE))
+    rows = parsed.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
-        key_text.alias("key_text"),
-        key["session_id"].alias("session_id"),
-        line.alias("line"),
-        is_object.alias("is_object"),
-        F.when(is_object, value["session_id"]).alias("value_session_id"),
-        F.when(is_object, value["date"]).alias("date"),
-        F.when(is_object, value["title"]).alias("title"),
-        F.when(is_object, value["speaker"]).alias("speaker"),
-        F.when(is_object, value["registrations"]).alias("registrations_text"),
+        "key_text",
+        F.col("k.session_id").alias("session_id"),
+        "line",
+        F.col("v_ok").alias("is_object"),
+        F.col("v.session_id").alias("value_session_id"),
+        F.col("v.date").alias("date"),
+        F.col("v.title").alias("title"),
+        F.col("v.speaker").alias("speaker"),
+        F.col("v.registrations").alias("registrations_text"),
     )
     return unique_messages(rows) if unique else rows
 

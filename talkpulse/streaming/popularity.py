@@ -160,7 +160,7 @@ def popularity_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return changelog_table(spark, sink.path)
 
 
-def live_popularity_table(spark: SparkSession, folder: str) -> DataFrame:
+def live_popularity_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the per-group counts as a table refreshed every micro-batch.
 
     Each micro-batch writes the groups of the ids it changed; readers take,
@@ -168,7 +168,7 @@ def live_popularity_table(spark: SparkSession, folder: str) -> DataFrame:
     consistent prefix of both streams.
     """
     regs, cats = _inputs(spark, folder)
-    out = work_dir(spark, "live-popularity")
+    out = out_dir or work_dir(spark, "live-popularity")
     sink = BatchTableSink(
         f"{out}/table", lambda batch, batch_id: group_rows(batch).withColumn("batch_id", F.lit(batch_id))
     )
@@ -193,7 +193,7 @@ def read_live_table(spark: SparkSession, table_dir: str, view: str | None = LIVE
     return table
 
 
-def popularity_static_catalog_stream(spark: SparkSession, folder: str) -> DataFrame:
+def popularity_static_catalog_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Registrations streamed against a fixed catalog (current row per id), counted per talk.
 
     The stream keeps only a count per id; each micro-batch joins the ids it
@@ -213,7 +213,7 @@ def popularity_static_catalog_stream(spark: SparkSession, folder: str) -> DataFr
         joined = batch.join(cur, batch["session_id"] == cur["id"])
         return joined.select(*POPULARITY_COLUMNS).withColumn("batch_id", F.lit(batch_id))
 
-    out = work_dir(spark, "static-catalog-popularity")
+    out = out_dir or work_dir(spark, "static-catalog-popularity")
     sink = BatchTableSink(f"{out}/table", with_talk)
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
     rows = sink.read(spark)

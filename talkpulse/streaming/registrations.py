@@ -1,4 +1,8 @@
-"""Streams over the registrations topic (and the catalog where joined)."""
+"""Streams over the registrations topic (and the catalog where joined).
+
+Each job keeps its checkpoint and its table in ``out_dir`` and carries on from
+there when it is given the same folder again; without one it starts afresh.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +22,7 @@ def _registrations(spark: SparkSession, folder: str, unique: bool = True) -> Dat
     return topics.registrations(tables.stream_table(spark, folder, "registration_messages"), unique=unique)
 
 
-def enriched_registrations_stream(spark: SparkSession, folder: str) -> DataFrame:
+def enriched_registrations_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Every registration joined to every catalog row of its talk, in either arrival order.
 
     A stream-stream inner join with no time bound: both sides stay in state,
@@ -44,16 +48,16 @@ def enriched_registrations_stream(spark: SparkSession, folder: str) -> DataFrame
     r = salt_events(regs, by=F.xxhash64(F.col("reg_partition"), F.col("reg_offset")))
     c = salt_dimension(cats)
     pairs = r.join(c, (r["session_id"] == c["id"]) & (r[SALT] == c[SALT])).drop("id", SALT)
-    out = work_dir(spark, "enriched-registrations")
+    out = out_dir or work_dir(spark, "enriched-registrations")
     writer = pairs.writeStream.format("parquet").option("path", f"{out}/table")
     run_available(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table").select(
+    return spark.read.schema(pairs.schema).parquet(f"{out}/table").select(
         "reg_partition", "reg_offset", "session_id", "reg_ts", "ts",
         "cat_partition", "cat_offset", "date", "title", "speaker",
     )
 
 
-def streaming_registration_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_registration_dedup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct ``(session_id, reg_ts)`` once, with its first message in arrival order.
 
     The state per pair is its earliest message; a pair is written when first
@@ -67,7 +71,7 @@ def streaming_registration_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
     first = F.min_by(F.struct("ts", "partition", "offset", "timestamp"), F.struct(*ARRIVAL))
     state = regs.groupBy("session_id", "reg_ts").agg(first.alias("f"))
-    out = work_dir(spark, "registration-dedup")
+    out = out_dir or work_dir(spark, "registration-dedup")
     sink = BatchTableSink(
         f"{out}/table", lambda b, i: b.select("session_id", "reg_ts", "f.*").withColumn("batch_id", F.lit(i))
     )
@@ -76,7 +80,7 @@ def streaming_registration_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("session_id", "reg_ts", "ts", "partition", "offset", "timestamp")
 
 
-def streaming_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_hourly_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-talk event-time hourly counts kept current; late events update old hours."""
     regs = _registrations(spark, folder).where(
         F.col("session_id").isNotNull() & F.col("ts").isNotNull()
@@ -84,18 +88,18 @@ def streaming_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = regs.groupBy("session_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("registrations")
     )
-    out = work_dir(spark, "hourly-counts")
+    out = out_dir or work_dir(spark, "hourly-counts")
     sink = BatchTableSink(f"{out}/table", lambda b, i: b.withColumn("batch_id", F.lit(i)))
     run_available(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
     rows = latest_per_key(sink.read(spark), ["session_id", "hour_start"])
     return rows.select("session_id", "hour_start", "registrations")
 
 
-def registrations_archive_by_day(spark: SparkSession, folder: str) -> DataFrame:
+def registrations_archive_by_day(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Land decoded registrations in a day-partitioned table, malformed ones in a quarantine."""
     configure(spark)
     prefer_rocksdb(spark)
-    out = work_dir(spark, "registrations-archive")
+    out = out_dir or work_dir(spark, "registrations-archive")
     msgs = tables.stream_table(spark, folder, "registration_messages")
     archive = topics.registrations(msgs).withColumn("day", F.to_date("timestamp"))
     run_available(
@@ -106,19 +110,19 @@ def registrations_archive_by_day(spark: SparkSession, folder: str) -> DataFrame:
     run_available(
         bad.writeStream.format("parquet").option("path", f"{out}/quarantine"), f"{out}/checkpoint-quarantine"
     )
-    return spark.read.parquet(f"{out}/archive").select(
+    return spark.read.schema(archive.schema).parquet(f"{out}/archive").select(
         "partition", "offset", "timestamp", "session_id", "reg_ts", "ts", "day"
     )
 
 
-def catalog_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_upsert_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Keyed current-catalog table maintained from the sessions stream."""
     configure(spark)
     prefer_rocksdb(spark)
     cats = topics.catalog_rows(tables.stream_table(spark, folder, "session_messages"), unique=False)
     newest = F.max_by(F.struct("date", "speaker", "title", "timestamp"), F.struct(*ARRIVAL))
     state = cats.where(F.col("id").isNotNull()).groupBy("id").agg(newest.alias("c"))
-    out = work_dir(spark, "catalog-upsert")
+    out = out_dir or work_dir(spark, "catalog-upsert")
     sink = BatchTableSink(
         f"{out}/table",
         lambda b, i: b.select("id", "c.date", "c.speaker", "c.title", F.col("c.timestamp").alias("last_seen"))
@@ -132,7 +136,7 @@ def catalog_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
 MINUTE_WATERMARK = "5 seconds"
 
 
-def watermarked_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
+def watermarked_minute_counts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Registrations per talk per event-time minute, append mode, 5-second watermark.
 
     A minute is written once the watermark (largest event time seen minus
@@ -149,10 +153,10 @@ def watermarked_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("registrations"))
         .select("session_id", F.col("w.start").alias("minute_start"), "registrations")
     )
-    out = work_dir(spark, "minute-counts")
+    out = out_dir or work_dir(spark, "minute-counts")
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
     run_available(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    return spark.read.schema(counts.schema).parquet(f"{out}/table")
 
 
 def _sql():

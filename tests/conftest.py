@@ -21,6 +21,7 @@ TABLES = [
     "registration_messages",
     "popularity_changelog",
     "host_log_files",
+    "room_messages",
 ]
 
 

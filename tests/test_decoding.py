@@ -15,7 +15,7 @@ from talkpulse.sources.topics import catalog_rows, quarantine, registrations
 from tests.helpers import envelope, registration
 
 
-def test_csv_dialect_fixture():
+def test_csv_dialect_fixture(spark):
     text = "\r\n".join(
         [
             "1,3.11.24,A,T,",
@@ -25,7 +25,8 @@ def test_csv_dialect_fixture():
             "6,2.1.25, D ,last,",
         ]
     )
-    assert catalog_files.split_records(text) == [
+    files = spark.createDataFrame([("f.csv", text, datetime(2026, 1, 1))], "file_path string, content string, modified_at timestamp")
+    assert [list(r)[3:] for r in catalog_files.scan(files).orderBy("record_no").collect()] == [
         ["1", "3.11.24", "A", "T"],
         ["2", "1.1.25", "B, Jr", "a|b"],
         ["3", "1.1.25", "", '"q"'],
