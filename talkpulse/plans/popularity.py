@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from talkpulse.functions.text import normalise_id, normalise_text, talk_day
 from talkpulse.functions.times import seconds_between
 from talkpulse.operators import popularity as P
+from talkpulse.operators.asof import counts_as_of
 from talkpulse.plans import inputs
 from talkpulse.plans.sql_views import CATALOG_CTE, REGISTRATIONS_CTE, with_ctes
 
@@ -139,12 +140,14 @@ def late_talk_matches(spark: SparkSession, folder: str) -> DataFrame:
     first = inputs.catalog(spark, folder).where(F.col("id").isNotNull()).groupBy("id").agg(
         F.min("timestamp").alias("first_published")
     )
-    early = regs.join(first, regs["session_id"] == first["id"]).where(
-        F.col("timestamp") < F.col("first_published")
-    )
-    return early.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("early"),
-        F.max(seconds_between(F.col("first_published"), F.col("timestamp"))).alias("max_wait_s"),
+    # Before and after the first message are two versions of the talk, so that events are counted before they are joined.
+    state = lambda published, since: F.struct(F.lit(published).alias("published"), since.alias("since"))
+    states = F.array(state(0, F.lit(0).cast("timestamp")), state(1, F.col("first_published")))
+    versions = first.select(F.col("id").alias("session_id"), F.inline(states))
+    early = counts_as_of(regs, versions, "session_id", "timestamp", "since", "published").where("published = 0")
+    oldest = regs.groupBy("session_id").agg(F.min("timestamp").alias("oldest")).join(first, F.col("session_id") == F.col("id"))
+    return early.join(oldest, "session_id").select(
+        "session_id", F.col("events").alias("early"), seconds_between(F.col("first_published"), F.col("oldest")).alias("max_wait_s")
     )
 
 
@@ -325,12 +328,10 @@ def registrations_after_talk(spark: SparkSession, folder: str) -> DataFrame:
     cur = P.current_catalog(inputs.catalog(spark, folder)).select(
         "id", talk_day(F.col("date")).alias("talk_day")
     ).where(F.col("talk_day").isNotNull())
-    after = regs.join(cur, regs["session_id"] == cur["id"]).where(
-        F.to_date("ts") > F.col("talk_day")
-    )
-    return after.groupBy("session_id", "talk_day").agg(
-        F.count(F.lit(1)).alias("after"), F.max("ts").alias("last_ts")
-    )
+    # A row per talk and day meets the catalog, not the events.
+    daily = regs.groupBy("session_id", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("last"))
+    after = daily.join(cur, daily["session_id"] == cur["id"]).where(F.col("day") > F.col("talk_day"))
+    return after.groupBy("session_id", "talk_day").agg(F.sum("n").alias("after"), F.max("last").alias("last_ts"))
 
 
 # Timed registrations dated after their current talk day.

@@ -57,9 +57,10 @@ class BatchTableSink:
     is overwritten.  Readers see only committed batches.
     """
 
-    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
+    def __init__(self, path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None, partition_by: list[str] | None = None):
         self.path = path.rstrip("/")
         self.transform = transform
+        self.partition_by = partition_by or []
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -70,7 +71,7 @@ class BatchTableSink:
         if fs.exists(spark, f"{target}/_SUCCESS"):
             return
         out = self.transform(batch, batch_id) if self.transform else batch
-        out.write.mode("overwrite").parquet(target)
+        out.write.mode("overwrite").partitionBy(*self.partition_by).parquet(target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.path)
