@@ -20,13 +20,14 @@ import re
 import sys
 import unicodedata
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkpulse.llm.workers import held
+
 END = "</w>"
 #: Latin text and common punctuation; other texts are split by the tokenizers library, whose tables of characters decide there.
 UNUSUAL = re.compile("[^\0-\x1b\x20-\u024f\u2010-\u2027]")
@@ -174,11 +175,6 @@ class WordCodec:
         return self.arena[shift + np.arange(len(shift))][:-1].tobytes().decode()
 
 
-@lru_cache(maxsize=2)
-def _codec(definition: str) -> WordCodec:
-    return WordCodec(definition)
-
-
 def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text") -> DataFrame:
     """``docs`` with ``ids`` (array<int>), the tokens of the whole text.
 
@@ -189,14 +185,15 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text") -> D
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
+        codec = held(("tokens", vocabulary_file), lambda: WordCodec(shared.value))
         found = [codec.encode(t.as_py() or "") for t in texts]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
 
-    return docs.withColumn("ids", encode(F.col(text)))
+    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    # Marked so, tokens are computed once, however many columns are made of them.
+    return docs.withColumn("ids", F.arrow_udf(encode, "array<int>").asNondeterministic()(F.col(text)))
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -206,7 +203,7 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
+        codec = held(("tokens", vocabulary_file), lambda: WordCodec(shared.value))
         return pa.array([codec.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists], pa.string())
 
     return encoded.withColumn("decoded", decode(F.col("ids")))

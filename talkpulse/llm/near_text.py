@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from talkpulse.llm.cells import compare, lists
 from talkpulse.llm.frames import stored, text_or_empty
 from talkpulse.llm.rolling import Rolling, mixed
+from talkpulse.llm.workers import let_go
 from talkpulse.operators.components import connected_components
 
 #: At a similarity of 0.8 a pair misses all bands once in 17,000 times.
@@ -71,6 +72,7 @@ _SKETCH = T.StructType().add("n", "long").add("set_id", "binary").add("bands", T
 
 def _sketch(text: Column, length: int) -> Column:
     def sketch(texts: pa.Array) -> pa.Array:
+        let_go()
         rows = []
         for t in texts:
             found = shingles(t.as_py(), length)

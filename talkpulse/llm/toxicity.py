@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from talkpulse.llm.bpe import Recent
 from talkpulse.llm.frames import packed, stored, text_or_empty, unpacked
+from talkpulse.llm.workers import held
 
 #: Letters of context, and what Kneser-Ney takes off each count for letters not seen there.
 ORDER, DISCOUNT = 5, 0.75
@@ -114,18 +115,13 @@ class Reader:
         return [1.0, *np.log1p(above), *np.sqrt(above / len(evidence)), evidence.mean()]
 
 
-_readers: dict[str, Reader] = {}
-
-
 def _with_features(docs: DataFrame, name: str, grams: Broadcast) -> DataFrame:
     """``name`` tells models apart, so that a worker builds each of them once."""
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if name not in _readers:
-            _readers.clear()
-            _readers[name] = Reader(*grams.value)
+        reader = held(name, lambda: Reader(*grams.value))
         for texts in batches:
-            yield pa.array([_readers[name].features(t.as_py()) for t in texts], pa.list_(pa.float64()))
+            yield pa.array([reader.features(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     measure.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return docs.withColumn("features", F.arrow_udf(measure, "array<double>")("text"))
