@@ -40,7 +40,7 @@ STOP = "\n"
 class Recent(dict):
     """A memo of ``work(key)`` holding the keys used last, between one and two times ``size`` of them."""
 
-    def __init__(self, work, size: int = 300_000):
+    def __init__(self, work, size: int = 200_000):
         super().__init__()
         self.work, self.size, self.old = work, size, {}
 
@@ -63,7 +63,7 @@ def byte_letters() -> list[str]:
 
 
 class WordCodec:
-    """Encodes texts to ids and decodes ids, for one vocabulary."""
+    """Encodes texts to ids, for one vocabulary."""
 
     def __init__(self, definition: str):
         import ahocorasick
@@ -93,10 +93,6 @@ class WordCodec:
         self.compatible = Recent(lambda pair: self._boundary_holds(*pair))
         self.words = Recent(self.encode_word)
         self.chunks = Recent(lambda chunk: self.encode_word(chunk) if chunk.isalpha() else b"".join(map(self.encode_word, WORD.findall(chunk))))
-        names = {i: t for t, i in (*vocabulary.items(), *self.specials.items())}
-        spelled = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
-        self.arena = np.frombuffer(b"".join(spelled), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(s) for s in spelled])])
 
     def _boundary_holds(self, left: str, right: str, before: float = float("inf")) -> bool:
         """Whether merging leaves ``left`` and ``right`` apart until merge number ``before``.
@@ -166,6 +162,17 @@ class WordCodec:
             return np.frombuffer(b"".join(self.specials[p].to_bytes(4, sys.byteorder) if p in self.specials else self._words(p) for p in pieces), np.int32)
         return np.frombuffer(self._words(text), np.int32)
 
+class Speller:
+    """Decodes ids; it needs the vocabulary's spellings only, so it takes little memory beside an encoder."""
+
+    def __init__(self, definition: str):
+        model = json.loads(definition)
+        specials = {t["content"]: t["id"] for t in model["added_tokens"]}
+        names = {i: t for t, i in (*model["model"]["vocab"].items(), *specials.items())}
+        spelled = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
+        self.arena = np.frombuffer(b"".join(spelled), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(s) for s in spelled])])
+
     def decode(self, ids: np.ndarray) -> str:
         """Spellings of the tokens, joined by spaces, gathered from one arena by offset."""
         if not len(ids):
@@ -203,7 +210,7 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = held(("tokens", vocabulary_file), lambda: WordCodec(shared.value))
-        return pa.array([codec.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists], pa.string())
+        speller = held(("spelling", vocabulary_file), lambda: Speller(shared.value))
+        return pa.array([speller.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists], pa.string())
 
     return encoded.withColumn("decoded", decode(F.col("ids")))
