@@ -17,6 +17,10 @@ from talkpulse.sources import fs, tables, topics
 from talkpulse.streaming.runner import BatchTableSink, run_available
 
 BUCKET_S = 300
+ROLLUP = (
+    "t timestamp, session_id string, date string, speaker string, title string, partition int, message_key string, "
+    "ts timestamp, seq long, value double, day date, batch_id long"
+)
 SNAPSHOT_AGE = "24 hours"
 _CL = with_ctes(CHANGELOG_CTE)
 
@@ -45,7 +49,7 @@ def newest_samples(samples: DataFrame) -> DataFrame:
 
 def read_rollup(spark: SparkSession, out_dir: str, start: datetime | str | None = None, end: datetime | str | None = None) -> DataFrame:
     """The rollup as ``t, series, ts, seq, value``, from ``start`` to ``end``; other days are not opened."""
-    rows = BatchTableSink(f"{out_dir}/rollup").read(spark)
+    rows = BatchTableSink(f"{out_dir}/rollup").read(spark, ROLLUP)
     for bound, keeps in ((start, "__ge__"), (end, "__le__")):
         if bound is not None:
             at = F.lit(bound).cast("timestamp")

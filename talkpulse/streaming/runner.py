@@ -73,16 +73,20 @@ class BatchTableSink:
         out = self.transform(batch, batch_id) if self.transform else batch
         out.write.mode("overwrite").partitionBy(*self.partition_by).parquet(target)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.path)
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        return read_batches(spark, self.path, schema)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All committed batches that a :class:`BatchTableSink` wrote to ``path``."""
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All committed batches that a :class:`BatchTableSink` wrote to ``path``.
+
+    A partitioned table needs its ``schema`` here: a batch without rows leaves no file to take it from.
+    """
     batches = fs.committed_folders(spark, path)
     if not batches:
         raise FileNotFoundError(f"no committed batch in {path}")
-    return spark.read.option("basePath", path).parquet(*batches)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.option("basePath", path).parquet(*batches)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
