@@ -5,14 +5,14 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talkpulse.functions.json_values import decode_object
+from talkpulse.functions.json_values import decode_object, number_as_written
 from talkpulse.functions.text import normalise_text
 from talkpulse.operators.components import connected_components
 from talkpulse.sources.topics import finite_number
 from talkpulse.streaming.runner import BatchTableSink
 
 GOOD = ['{"a":"7"}', ' {"a": 7, "x": {"y": [1]}}\n', "{}"]
-BAD = ['{"a":1} junk', '{"a":1}{"a":2}', "{'a':1}", '{"a":NaN}', '{"a":1}]junk', '{"a":1},{"a":2}', '{"a":1}],[{}', "null", "[1]", "5", "", '{"a":1', '[{"a":1}]', None]
+BAD = ['{"a":1} junk', '{"a":1},{}] junk', '{"a":1}{"a":2}', "{'a':1}", '{"a":NaN}', '{"a":1}]junk', '{"a":1},{"a":2}', '{"a":1}],[{}', "null", "[1]", "5", "", '{"a":1', '[{"a":1}]', None]
 
 
 def test_only_one_whole_object_is_valid(spark):
@@ -29,6 +29,8 @@ def test_numbers_and_spellings(spark):
     assert [r[0] for r in df.select(finite_number(F.col("t"))).collect()] == [3.0, None, 1000.0, None, None, -0.5]
     names = spark.createDataFrame([("Straße  x",), ("　STRASSE X ",)], "t string")
     assert names.select(normalise_text(F.col("t"))).distinct().count() == 1
+    small = spark.createDataFrame([("µm ﬁt",)], "t string")
+    assert small.select(normalise_text(F.col("t")) == normalise_text(F.upper("t"))).first()[0]
 
 
 def test_a_half_written_batch_is_unseen_and_then_replaced(spark, tmp_path):
@@ -44,3 +46,11 @@ def test_a_half_written_batch_is_unseen_and_then_replaced(spark, tmp_path):
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(1, 260).selectExpr("id", "explode(array(id, id + 1)) as link")
     assert connected_components(spark.range(1, 260), links, "id", "link").select("component").distinct().count() == 1
+
+
+def test_labels_keep_numbers_as_written(spark):
+    lines = ['{"n": 1.50, "m": {"n": 7}}', '{"n": 1e3}', '{"n": 12}', '{"n": "1.50"}', '{"n": "a.b"}']
+    schema = T.StructType([T.StructField("n", T.StringType())])
+    df = spark.createDataFrame([(t,) for t in lines], "t string")
+    found = df.select(number_as_written(F.col("t"), "n", decode_object(F.col("t"), schema)[0]["n"])).collect()
+    assert [r[0] for r in found] == ["1.50", "1e3", "12", "1.50", "a.b"]
