@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkpulse.llm.workers import held
+from talkpulse.llm.workers import bound_batches, held
 
 END = "</w>"
 #: Latin text and common punctuation; other texts are split by the tokenizers library, whose tables of characters decide there.
@@ -70,7 +70,8 @@ class WordCodec:
         from tokenizers import Tokenizer
 
         model = json.loads(definition)
-        self.library = Tokenizer.from_str(definition)
+        # Only its rules for splitting texts are used, so it goes without tokens of its own.
+        self.library = Tokenizer.from_str(json.dumps(model | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         vocabulary: dict[str, int] = model["model"]["vocab"]
         self.specials = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")")
@@ -92,7 +93,7 @@ class WordCodec:
         self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in whole), "") for t in whole}
         self.compatible = Recent(lambda pair: self._boundary_holds(*pair))
         self.words = Recent(self.encode_word)
-        self.chunks = Recent(lambda chunk: self.encode_word(chunk) if chunk.isalpha() else b"".join(map(self.encode_word, WORD.findall(chunk))))
+        self.chunks = Recent(lambda chunk: self.encode_word(chunk) if chunk.isalpha() else b"".join(map(self.encode_word, WORD.findall(chunk))), 100_000)
 
     def _boundary_holds(self, left: str, right: str, before: float = float("inf")) -> bool:
         """Whether merging leaves ``left`` and ``right`` apart until merge number ``before``.
@@ -162,6 +163,7 @@ class WordCodec:
             return np.frombuffer(b"".join(self.specials[p].to_bytes(4, sys.byteorder) if p in self.specials else self._words(p) for p in pieces), np.int32)
         return np.frombuffer(self._words(text), np.int32)
 
+
 class Speller:
     """Decodes ids; it needs the vocabulary's spellings only, so it takes little memory beside an encoder."""
 
@@ -189,6 +191,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str, text: str = "text") -> D
     through, a column ``ids`` is replaced.  Strings of special tokens inside a
     text become those tokens, as the vocabulary's own library has it.
     """
+    bound_batches(docs.sparkSession)
     with open(vocabulary_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from talkpulse.llm.cells import compare, lists
 from talkpulse.llm.frames import stored, text_or_empty
 from talkpulse.llm.rolling import Rolling, mixed
-from talkpulse.llm.workers import let_go
+from talkpulse.llm.workers import bound_batches, let_go
 from talkpulse.operators.components import connected_components
 
 #: At a similarity of 0.8 a pair misses all bands once in 17,000 times.
@@ -107,6 +107,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
 
 def _compared(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """As :func:`near_duplicates`, with a hash of the text: rows may share a ``doc_id`` and differ in text."""
+    bound_batches(docs.sparkSession)
     sketched = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_key"), _sketch(text_or_empty(), shingle_words).alias("s"))
     sketched = stored(sketched.select("doc_id", "text_key", "s.*"), "sketches")
     first = F.min(F.struct("doc_id", "text_key", "n", "bands"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from talkpulse.llm.bpe import Recent
 from talkpulse.llm.frames import packed, stored, text_or_empty, unpacked
-from talkpulse.llm.workers import held
+from talkpulse.llm.workers import bound_batches, held
 
 #: Letters of context, and what Kneser-Ney takes off each count for letters not seen there.
 ORDER, DISCOUNT = 5, 0.75
@@ -165,6 +165,7 @@ def score(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, training_d
     share of toxic documents among all labelled ones.  If a class has no
     labelled document every score is 0.
     """
+    bound_batches(docs.sparkSession)
     labelled = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = stored(labelled, "labelled")
     n_labelled, toxic_share = labelled.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()

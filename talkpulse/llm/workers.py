@@ -1,4 +1,4 @@
-"""What a Python worker keeps between tasks: one model at a time.
+"""What a Python worker holds: one model at a time, and a few megabytes of rows.
 
 Workers outlive the job that started them.  A model left behind by an earlier
 step of a pipeline would take memory from all later ones.
@@ -9,6 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+from pyspark.sql import SparkSession
+
+#: Bytes of rows that a worker is sent at once, about.
+BATCH_BYTES = 4 << 20
+
 _held: dict[Hashable, Any] = {}
 
 
@@ -23,3 +28,13 @@ def held(name: Hashable, build: Callable[[], Any]) -> Any:
 def let_go() -> None:
     """Frees the model of an earlier job."""
     _held.clear()
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Batches for Python workers end by size, not only by rows, so that long texts don't pile up.
+
+    A size that the session sets itself stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(BATCH_BYTES))
