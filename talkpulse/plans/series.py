@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from talkpulse.operators import series as S
 from talkpulse.operators.changelog import HISTORY, history_entries
-from talkpulse.plans import inputs
 from talkpulse.plans.sql_views import CHANGELOG_CTE, with_ctes
-from talkpulse.session import work_dir
+from talkpulse.session import configure, work_dir
+from talkpulse.sources import tables, topics
 
 SERIES_KEY = [*S.SERIES_LABELS, "partition", "message_key"]
 _CL = with_ctes(CHANGELOG_CTE)
@@ -26,9 +26,13 @@ _CL = with_ctes(CHANGELOG_CTE)
 def land_history(spark: SparkSession, folder: str, history_dir: str | None = None) -> DataFrame:
     """Write the changelog's labelled entries to a day-partitioned table and read it back."""
     target = history_dir or work_dir(spark, "history")
-    entries = history_entries(inputs.changelog(spark, folder))
-    # Let AQE size the files per day instead of writing one per task and day.
-    entries.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(target)
+    configure(spark)
+    messages = tables.read_table(spark, folder, "popularity_changelog").select("topic", "partition", "offset", "timestamp", "key", "value")
+    # Tasks take stretches of time, which brings copies together and leaves few files per day.
+    # Messages move once, before decoding widens them.
+    unique = topics.unique_messages(messages.repartitionByRange("timestamp"))
+    entries = history_entries(topics.changelog_records(unique, unique=False))
+    entries.write.mode("append").partitionBy("day").parquet(target)
     return read_history(spark, target)
 
 
@@ -89,7 +93,7 @@ def popularity_series_by_talk(
 ) -> DataFrame:
     """``t, session_id, date, title, speaker, value``: each talk's newest count per instant."""
     entries = S.history_window(land_history(spark, folder), start, end, lookback_s)
-    points = S.last_over_time(S.samples(entries), SERIES_KEY, step_s, lookback_s, start, end)
+    points = S.last_over_time(S.samples(entries), SERIES_KEY, step_s, lookback_s, start, end, within=S.SERIES_LABELS)
     return S.sum_by(points, ["session_id", "date", "title", "speaker"]).select(
         "t", "session_id", "date", "title", "speaker", "value"
     )
