@@ -20,3 +20,7 @@ def test_instants_of_title_series_are_only_summed(spark):
 
 def test_instants_of_talks_stay_where_they_are(spark):
     assert "Exchange" not in _above_copies(_plan(series.popularity_series_by_talk(spark, data_dir("sf0.001"))))
+
+
+def test_instants_of_ranked_titles_are_only_summed(spark):
+    assert "max_by(" not in _above_copies(_plan(series.title_rank_over_time(spark, data_dir("sf0.001"))))
