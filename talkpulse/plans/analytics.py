@@ -4,12 +4,13 @@ a fixed answer, so each job documents the model it fits."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talkpulse.operators.popularity import current_catalog
-from talkpulse.operators.skew import salted_join
 from talkpulse.plans import inputs
+from talkpulse.session import configure
+from talkpulse.sources import tables, topics
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
@@ -22,18 +23,22 @@ def registration_sample_per_title(
 
     Each registration draws a seeded uniform number; it is sampled when the
     draw is below ``fraction``, and the smallest draw of each title is
-    always kept, so small titles are represented too.
+    always kept, so small titles are represented too.  The draw depends on the
+    message's position alone: copies draw alike, and registrations are drawn
+    before anything is sorted or joined.
     """
-    regs = inputs.registrations(spark, folder).where(F.col("session_id").isNotNull())
-    cur = current_catalog(inputs.catalog(spark, folder)).select("id", "title", "speaker")
-    joined = salted_join(regs, cur, "session_id", "id").drop("id")
-    drawn = joined.withColumn("u", F.xxhash64(F.lit(seed), "partition", "offset").bitwiseAND(2**53 - 1) / F.lit(2.0**53))
-    cols = ["title", "session_id", "speaker", "partition", "offset", "timestamp", "reg_ts", "ts"]
-    first = drawn.groupBy("title").agg(F.min_by(F.struct(*cols[1:], "u"), "u").alias("r")).select(
-        "title", "r.*"
+    configure(spark)
+    regs = topics.registrations(tables.read_table(spark, folder, "registration_messages"), unique=False)
+    drawn = regs.where(F.col("session_id").isNotNull()).withColumn(
+        "u", F.xxhash64(F.lit(seed), "partition", "offset").bitwiseAND(2**53 - 1) / F.lit(2.0**53)
     )
-    sampled = drawn.where(F.col("u") < fraction).select(*cols, "u")
-    return sampled.unionByName(first).dropDuplicates(["partition", "offset"]).select(*cols)
+    cur = current_catalog(inputs.catalog(spark, folder)).select(F.col("id").alias("session_id"), "title", "speaker")
+    least = drawn.groupBy("session_id").agg(F.min("u").alias("u")).join(cur, "session_id")
+    of_title = F.min("u").over(Window.partitionBy("title"))
+    first = least.select("session_id", "u", of_title.alias("least")).where("u = least").drop("least")
+    sampled = drawn.where(F.col("u") < fraction).unionByName(drawn.join(first, ["session_id", "u"]).select(drawn.columns))
+    cols = ["title", "session_id", "speaker", "partition", "offset", "timestamp", "reg_ts", "ts"]
+    return sampled.dropDuplicates(["partition", "offset"]).join(cur, "session_id").select(*cols)
 
 
 PROFILE_CLUSTERS = 3

@@ -1,6 +1,6 @@
 """Jobs over the whole history or topic move few rows between tasks."""
 
-from talkpulse.plans import series
+from talkpulse.plans import analytics, series
 from tests.conftest import data_dir
 
 
@@ -24,3 +24,7 @@ def test_instants_of_talks_stay_where_they_are(spark):
 
 def test_instants_of_ranked_titles_are_only_summed(spark):
     assert "max_by(" not in _above_copies(_plan(series.title_rank_over_time(spark, data_dir("sf0.001"))))
+
+
+def test_registrations_are_drawn_before_they_are_joined_or_sorted(spark):
+    assert "min_by(" not in _plan(analytics.registration_sample_per_title(spark, data_dir("sf0.001")))
