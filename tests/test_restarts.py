@@ -117,3 +117,10 @@ def test_dashboard_chain_with_restarts(spark):
     again = dashboard.popularity_dashboard_end_to_end(spark, folder, out)
     assert sorted(map(tuple, again.collect())) == expected
     assert spark.read.parquet(f"{out}/quarantine").count() == 3 and spark.read.parquet(f"{out}/sessions").count() == 4
+
+
+def test_state_is_written_without_being_read_first(spark):
+    from talkpulse.streaming.runner import prefer_rocksdb
+
+    prefer_rocksdb(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
