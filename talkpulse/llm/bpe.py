@@ -92,8 +92,7 @@ class WordCodec:
         #: The longest token that each one starts with, itself apart.
         self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in whole), "") for t in whole}
         self.compatible = Recent(lambda pair: self._boundary_holds(*pair))
-        self.words = Recent(self.encode_word)
-        self.chunks = Recent(lambda chunk: self.encode_word(chunk) if chunk.isalpha() else b"".join(map(self.encode_word, WORD.findall(chunk))), 100_000)
+        self.words = Recent(self.encode_word, 150_000)
 
     def _boundary_holds(self, left: str, right: str, before: float = float("inf")) -> bool:
         """Whether merging leaves ``left`` and ``right`` apart until merge number ``before``.
@@ -134,20 +133,21 @@ class WordCodec:
 
     def _backtrack(self, text: str, path: list[str]) -> list[str]:
         """Carries on from tokens that fit together, stepping back where nothing follows them."""
+        compatible, shorter, longest, end = self.compatible, self.shorter, self._longest, len(text)
         dead: set[int] = set()
         at = sum(map(len, path))
-        token = self._longest(text, at)
-        while at < len(text):
-            while token and (at + len(token) in dead or (path and not self.compatible[path[-1], token])):
-                token = self.shorter[token]
+        token = longest(text, at)
+        while at < end:
+            while token and (at + len(token) in dead or (path and not compatible[path[-1], token])):
+                token = shorter[token]
             if token:
                 path.append(token)
                 at += len(token)
-                token = self._longest(text, at)
+                token = longest(text, at)
             else:
                 dead.add(at)
                 last = path.pop()
-                at, token = at - len(last), self.shorter[last]
+                at, token = at - len(last), shorter[last]
         return path
 
     def _words(self, text: str) -> bytes:
@@ -155,7 +155,8 @@ class WordCodec:
         if UNUSUAL.search(text):
             text = self.library.normalizer.normalize_str(text)
             return b"".join([self.words[text[a:b]] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)])
-        return b"".join(map(self.chunks.__getitem__, text.lower().split()))
+        # By word, not by stretch between spaces: then a word is encoded once, whatever comma or bracket follows it.
+        return b"".join(map(self.words.__getitem__, WORD.findall(text.lower())))
 
     def encode(self, text: str) -> np.ndarray:
         if "<|" in text:

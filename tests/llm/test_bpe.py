@@ -28,3 +28,12 @@ def test_same_tokens_and_text_as_the_library(spark, documents):
 
 def test_empty_table(documents):
     assert bpe.decode_ids(bpe.encode_texts(documents([]), FILE), FILE).collect() == []
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    with open(FILE, encoding="utf-8") as f:
+        codec = bpe.WordCodec(f.read())
+    done, work = [], codec.words.work
+    codec.words.work = lambda word: done.append(word) or work(word)
+    codec.encode("stream, stream. (stream) stream")
+    assert done.count("stream") == 1
