@@ -16,14 +16,15 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read back.
 
     This cuts the lineage, fixes whatever the rows depended on, and gives the
     planner the true size, so that only tables measured as small are broadcast.
+    ``rows_per_file`` bounds what a scan of long rows holds (0: no bound).
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -38,3 +38,9 @@ class Rolling:
     def every(self, size: int) -> np.ndarray:
         """Fingerprints of all stretches of ``size`` bytes, by start."""
         return mixed((self.sums[size:] - self.sums[:-size]) * self.down[: len(self.sums) - size])
+
+
+def fingerprints(letters: np.ndarray, size: int, block: int = 1 << 18) -> np.ndarray:
+    """Fingerprints of all stretches of ``size`` bytes, by start; prefix sums of one block are held at a time."""
+    blocks = (Rolling(letters[at : at + block + size - 1]).every(size) for at in range(0, len(letters) - size + 1, block))
+    return np.concatenate([np.empty(0, np.uint64), *blocks])

@@ -1,8 +1,9 @@
 import random
+import tracemalloc
 
 import numpy as np
 
-from talkpulse.llm import repeats
+from talkpulse.llm import frames, repeats
 
 
 def brute(rows, size=50):
@@ -57,3 +58,22 @@ def test_rows_without_id_take_no_part(documents):
     out = repeats.remove_repeats(documents([(None, "a" * 80), (None, "a" * 80), (7, "a" * 80), (7, "a" * 80)])).collect()
     assert len(out) == 4 and all(r["kept"] == b"a" * 80 for r in out)
     assert repeats.remove_repeats(documents([])).collect() == []
+
+
+def test_comparing_holds_little_beside_the_text():
+    text = np.random.default_rng(5).integers(97, 123, 3_000_000, np.uint8)
+    stretches = np.array([[token, token % 7, 0, 0, 10_000, token * 10_000] for token in range(300)]).T
+    tracemalloc.start()
+    left, again = repeats.thinned(text, stretches, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert left.shape[1] == 300 and again.size == 0
+    assert peak < 40 * len(text)
+
+
+def test_texts_are_packed_into_as_many_rows_as_parts(spark, documents, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 20_000)
+    written = []
+    monkeypatch.setattr(repeats, "stored", lambda df, name, **options: written.append(frames.stored(df, name, **options)) or written[-1])
+    repeats.remove_repeats(documents([(i, f"{i:04}" * 250) for i in range(400)]).coalesce(1))
+    assert written[0].count() == 20
