@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from talkpulse.operators.popularity import current_catalog
 from talkpulse.plans import inputs
-from talkpulse.session import configure
+from talkpulse.session import configure, work_dir
 from talkpulse.sources import tables, topics
 
 SAMPLE_FRACTION = 0.01
@@ -54,8 +54,8 @@ def talk_hour_profiles(spark: SparkSession, folder: str) -> DataFrame:
     talks = inputs.catalog(spark, folder).where(F.col("id").isNotNull()).select(
         F.col("id").alias("session_id")
     ).distinct()
-    regs = regs.join(talks, "session_id", "left_semi")
     per_hour = regs.groupBy("session_id", F.hour("ts").alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    per_hour = per_hour.join(talks, "session_id", "left_semi")
     per_talk = per_hour.groupBy("session_id").agg(
         F.sum("n").alias("registrations"),
         F.map_from_entries(F.collect_list(F.struct("h", "n"))).alias("by_hour"),
@@ -70,11 +70,14 @@ def talk_profile_clusters(spark: SparkSession, folder: str, k: int = PROFILE_CLU
     Columns: ``session_id, registrations, peak_hour, cluster, audience``.
     Each cluster is named by its centre: ``morning`` or ``evening`` when the
     centre's busiest hours fall there, ``all-day`` when no hour stands out.
+    Fitting reads the profiles many times, so they are written once.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    profiles = talk_hour_profiles(spark, folder).withColumn("features", array_to_vector("profile"))
+    found, path = talk_hour_profiles(spark, folder), work_dir(spark, "hour-profiles")
+    found.write.parquet(path)
+    profiles = spark.read.schema(found.schema).parquet(path).withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=PROFILE_SEED, featuresCol="features", predictionCol="cluster").fit(profiles)
     centres = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>"
