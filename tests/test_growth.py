@@ -3,11 +3,17 @@
 from datetime import timedelta
 
 from talkpulse.plans import analytics
+from talkpulse.session import configure
 from talkpulse.streaming import replay
 from tests.conftest import data_dir
 from tests.helpers import BASE, new_folder, registration, write_table
 
 
+def test_shuffles_start_with_many_partitions(spark):
+    configure(spark)
+    assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 200
+
+
 def test_profiles_are_computed_once(spark):
     clusters = analytics.talk_profile_clusters(spark, data_dir("sf0.001"))
     assert all("hour-profiles" in f for f in clusters.inputFiles())
