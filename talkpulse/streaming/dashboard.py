@@ -4,9 +4,9 @@ Each job leaves its result in a folder of its own and carries on from there
 when it is started again:
 
 1. catalog records are published to a sessions topic, each of them once;
-2. registrations are counted per talk and five minutes of message time, and
-   each count that changes is written as an upsert of a keyed changelog;
-   values that are no JSON object go to a quarantine table;
+2. registrations land, each of them once; they are counted per talk and five
+   minutes of message time, and each count that changes is written as an upsert
+   of a keyed changelog; values that are no JSON object go to a quarantine table;
 3. the changelog lands as labelled history entries, partitioned by day;
 4. the chart reads that history alone.
 
@@ -27,6 +27,7 @@ from talkpulse.plans.catalog import PUBLISHED, publish_catalog
 from talkpulse.schemas import ENVELOPE, TOPIC_POPULARITY
 from talkpulse.session import configure, work_dir
 from talkpulse.sources import tables, topics
+from talkpulse.streaming.arrivals import land_arrivals
 from talkpulse.streaming.runner import BatchTableSink, prefer_rocksdb, run_available
 
 STEP_S, LOOKBACK_S = 300, 1800
@@ -55,12 +56,12 @@ def run_dashboard_jobs(spark: SparkSession, folder: str, out_dir: str, max_files
     configure(spark)
     prefer_rocksdb(spark)
     publish_catalog(spark, tables.read_table(spark, folder, "talk_catalog_files"), f"{out_dir}/sessions")
-    messages = lambda: tables.stream_table(spark, folder, "registration_messages", max_files)
+    arrivals = land_arrivals(spark, tables.stream_table(spark, folder, "registration_messages", max_files), out_dir)
 
-    bad = topics.quarantine(messages())
+    bad = arrivals.where("raw is not null").select("topic", "partition", "offset", "timestamp", "raw")
     run_available(bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine"), f"{out_dir}/checkpoint-quarantine")
 
-    regs = topics.registrations(messages(), columns=["session_id", "timestamp"]).where("session_id is not null")
+    regs = arrivals.where("session_id is not null")
     end = F.timestamp_micros(F.ceil(F.unix_micros("timestamp") / (STEP_S * _US)).cast("long") * (STEP_S * _US))
     counts = regs.groupBy("session_id", end.alias("t")).agg(F.count(F.lit(1)).alias("n"))
 

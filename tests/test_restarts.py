@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import datetime, timedelta
 
 import pytest
 
 from talkpulse.plans import catalog
 from talkpulse.plans.repair import repair_changelog
-from talkpulse.streaming import dashboard, history, replay
+from talkpulse.sources import tables
+from talkpulse.streaming import arrivals, dashboard, history, replay
 from talkpulse.streaming import popularity as live
 from talkpulse.streaming import registrations as streams
 from tests.conftest import data_dir, normalise
@@ -124,3 +126,14 @@ def test_state_is_written_without_being_read_first(spark):
 
     prefer_rocksdb(spark)
     assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+
+
+def test_copies_in_later_files_are_dropped_without_state(spark):
+    # Registrations made up for the test: one comes again in its own file, one in a later file, one late.
+    folder, out = new_folder(), new_folder()
+    for offsets in ([5, 5, 6], [6, 7, 4], [5]):
+        write_table(spark, folder, "registration_messages", [registration("1", "junk", offset=o) for o in offsets])
+        arrivals.land_arrivals(spark, tables.stream_table(spark, folder, "registration_messages"), out)
+    landed = spark.read.parquet(f"{out}/arrivals")
+    assert sorted(r["offset"] for r in landed.collect()) == [4, 5, 6, 7]
+    assert not os.path.exists(f"{out}/checkpoint-arrivals/state")
