@@ -6,15 +6,34 @@ there when it is given the same folder again; without one it starts afresh.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from talkpulse.functions.times import parse_event_time
 from talkpulse.operators.popularity import ARRIVAL
 from talkpulse.operators.skew import SALT, salt_dimension, salt_events
 from talkpulse.session import configure, work_dir
 from talkpulse.sources import tables, topics
+from talkpulse.streaming.arrivals import land_arrivals
 from talkpulse.streaming.runner import BatchTableSink, latest_per_key, prefer_rocksdb, run_available
 
+#: Every catalog row is kept in state, and looked up, once for each.
+STREAM_SALTS = 4
+#: Registrations of a talk that are kept in state as one row, at most.
+PACK = 1000
+PACKS = f"session_id string, {SALT} int, regs array<struct<reg_partition:int,reg_offset:bigint,reg_ts:string>>"
+
+
+def packs(regs: DataFrame) -> DataFrame:
+    """Registrations of a talk together, so that a join's state has few rows.
+
+    Salted, so that those of a hot talk spread over several tasks here and in the join.
+    """
+    place = Window.partitionBy("session_id", SALT).orderBy("partition", "offset")
+    numbered = salt_events(regs, STREAM_SALTS).withColumn("pack", F.floor((F.row_number().over(place) - 1) / PACK))
+    reg = F.struct(F.col("partition").alias("reg_partition"), F.col("offset").alias("reg_offset"), "reg_ts")
+    return numbered.groupBy("session_id", SALT, "pack").agg(F.collect_list(reg).alias("regs")).drop("pack")
+
 
 def _registrations(spark: SparkSession, folder: str, unique: bool = True) -> DataFrame:
     configure(spark)
@@ -27,15 +46,16 @@ def enriched_registrations_stream(spark: SparkSession, folder: str, out_dir: str
 
     A stream-stream inner join with no time bound: both sides stay in state,
     so an event that precedes its talk is paired once the talk arrives.
+    Registrations land first, each of them once, and enter the join in packs.
     The file sink appends each pair once across restarts.
     """
-    regs = _registrations(spark, folder).select(
-        F.col("partition").alias("reg_partition"),
-        F.col("offset").alias("reg_offset"),
-        "session_id",
-        "reg_ts",
-        "ts",
-    )
+    configure(spark)
+    prefer_rocksdb(spark)
+    out = out_dir or work_dir(spark, "enriched-registrations")
+    arrivals = land_arrivals(spark, tables.stream_table(spark, folder, "registration_messages"), out)
+    sink = BatchTableSink(f"{out}/packs", lambda batch, _: packs(batch))
+    run_available(arrivals.where("session_id is not null").writeStream.foreachBatch(sink), f"{out}/checkpoint-packs")
+    regs = spark.readStream.schema(PACKS).option("recursiveFileLookup", "true").parquet(sink.path)
     cats = topics.catalog_rows(tables.stream_table(spark, folder, "session_messages")).select(
         "id",
         F.col("partition").alias("cat_partition"),
@@ -44,11 +64,9 @@ def enriched_registrations_stream(spark: SparkSession, folder: str, out_dir: str
         "title",
         "speaker",
     )
-    # Salted so that a hot talk's events spread over several state partitions.
-    r = salt_events(regs, by=F.xxhash64(F.col("reg_partition"), F.col("reg_offset")))
-    c = salt_dimension(cats)
-    pairs = r.join(c, (r["session_id"] == c["id"]) & (r[SALT] == c[SALT])).drop("id", SALT)
-    out = out_dir or work_dir(spark, "enriched-registrations")
+    c = salt_dimension(cats, STREAM_SALTS)
+    joined = regs.join(c, (regs["session_id"] == c["id"]) & (regs[SALT] == c[SALT])).drop("id", SALT)
+    pairs = joined.select("*", F.inline("regs")).drop("regs").withColumn("ts", parse_event_time(F.col("reg_ts")))
     writer = pairs.writeStream.format("parquet").option("path", f"{out}/table")
     run_available(writer, f"{out}/checkpoint")
     return spark.read.schema(pairs.schema).parquet(f"{out}/table").select(

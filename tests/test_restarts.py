@@ -137,3 +137,9 @@ def test_copies_in_later_files_are_dropped_without_state(spark):
     landed = spark.read.parquet(f"{out}/arrivals")
     assert sorted(r["offset"] for r in landed.collect()) == [4, 5, 6, 7]
     assert not os.path.exists(f"{out}/checkpoint-arrivals/state")
+
+
+def test_registrations_of_a_talk_enter_the_join_in_few_rows(spark):
+    rows = spark.range(5000).selectExpr("0 as partition", "id as offset", "'1' as session_id", "'junk' as reg_ts")
+    packed = streams.packs(rows).selectExpr("size(regs) as n").collect()
+    assert sum(r["n"] for r in packed) == 5000 and len(packed) <= 12 and max(r["n"] for r in packed) <= 1000
