@@ -28,3 +28,13 @@ def test_instants_of_ranked_titles_are_only_summed(spark):
 
 def test_registrations_are_drawn_before_they_are_joined_or_sorted(spark):
     assert "min_by(" not in _plan(analytics.registration_sample_per_title(spark, data_dir("sf0.001")))
+
+
+def _assert_small_tasks(plan: str) -> None:
+    """No sort to reduce samples, and parts that aren't merged before samples are copied."""
+    assert "SortAggregate" not in plan
+    assert "REPARTITION_BY_NUM" in plan.split("Generate explode")[1]
+
+
+def test_instants_of_talks_are_summed_in_small_tasks(spark):
+    _assert_small_tasks(_plan(series.popularity_series_by_talk(spark, data_dir("sf0.001"))))
