@@ -38,3 +38,7 @@ def _assert_small_tasks(plan: str) -> None:
 
 def test_instants_of_talks_are_summed_in_small_tasks(spark):
     _assert_small_tasks(_plan(series.popularity_series_by_talk(spark, data_dir("sf0.001"))))
+
+
+def test_instants_of_ranked_titles_are_summed_in_small_tasks(spark):
+    _assert_small_tasks(_plan(series.title_rank_over_time(spark, data_dir("sf0.001"))))
