@@ -20,6 +20,8 @@ from talkpulse.session import configure, work_dir
 from talkpulse.sources import tables, topics
 
 SERIES_KEY = [*S.SERIES_LABELS, "partition", "message_key"]
+#: Messages that a task lands, about. Decoded they take far more memory than moved; larger tasks would spill.
+LANDED = 100_000
 _CL = with_ctes(CHANGELOG_CTE)
 
 
@@ -30,9 +32,11 @@ def land_history(spark: SparkSession, folder: str, history_dir: str | None = Non
     messages = tables.read_table(spark, folder, "popularity_changelog").select("topic", "partition", "offset", "timestamp", "key", "value")
     # Tasks take stretches of time, which brings copies together and leaves few files per day.
     # Messages move once, before decoding widens them.
-    unique = topics.unique_messages(messages.repartitionByRange("timestamp"))
+    tasks = max(spark.sparkContext.defaultParallelism, messages.count() // LANDED)
+    unique = topics.unique_messages(messages.repartitionByRange(tasks, "timestamp"))
     entries = history_entries(topics.changelog_records(unique, unique=False))
-    entries.write.mode("append").partitionBy("day").parquet(target)
+    # Lines and labels repeat each other, which zstd makes more of than the default.
+    entries.write.mode("append").partitionBy("day").option("compression", "zstd").parquet(target)
     return read_history(spark, target)
 
 
@@ -50,7 +54,7 @@ def title_series(
 ) -> DataFrame:
     """``t, title, value`` over labelled history entries."""
     pts = S.samples(S.history_window(entries, start, end, lookback_s))
-    points = S.last_over_time(pts, SERIES_KEY, step_s, lookback_s, start, end)
+    points = S.last_over_time(pts, SERIES_KEY, step_s, lookback_s, start, end, within=["title"])
     return S.sum_by(points, ["title"]).select("t", "title", "value")
 
 

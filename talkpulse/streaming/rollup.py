@@ -62,7 +62,8 @@ def title_series_from_rollup(spark: SparkSession, out_dir: str, start: datetime
     """``t, title, value`` of the chart, from the rollup alone; steps are those of its buckets."""
     from_t = F.lit(start).cast("timestamp") - F.expr("INTERVAL 25 MINUTES") if start is not None else None
     rows = read_rollup(spark, out_dir, from_t, end)
-    return S.sum_by(S.last_over_time(rows.drop("t"), SERIES_KEY, BUCKET_S, 1800, start, end), ["title"]).select("t", "title", "value")
+    points = S.last_over_time(rows.drop("t"), SERIES_KEY, BUCKET_S, 1800, start, end, within=["title"])
+    return S.sum_by(points, ["title"]).select("t", "title", "value")
 
 
 def popularity_series_rollup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

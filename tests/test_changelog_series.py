@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from talkpulse.plans.changelog import popularity_current_table, tombstone_audit
 from talkpulse.plans.series import popularity_over_time, series_at_instant
@@ -64,6 +64,20 @@ def test_range_query_fixture(spark):
     assert inst == normalise([(t(30), "Streams", 4.0), (t(30), "Tables", 4.0)])
 
 
+def test_samples_serve_instants_across_midnight(spark):
+    from talkpulse.operators.series import last_over_time
+
+    midnight = datetime(2025, 3, 2)
+    t = lambda minutes: midnight + timedelta(minutes=minutes)
+    rows = [("a", t(-10), 0, 1.0), ("a", t(2), 1, 2.0), ("b", t(-2), 2, 5.0), ("b", t(-4), 3, 4.0), ("c", t(0), 4, 7.0)]
+    points = spark.createDataFrame(rows, "k string, ts timestamp, seq long, value double")
+    got = sorted((r.k, r.t, r.value) for r in last_over_time(points, ["k"]).collect())
+    assert got == [
+        *[("a", t(m), 1.0) for m in (-10, -5, 0)], *[("a", t(m), 2.0) for m in range(5, 35, 5)],
+        *[("b", t(m), 5.0) for m in range(0, 30, 5)], *[("c", t(m), 7.0) for m in range(0, 30, 5)],
+    ]
+
+
 def test_range_equals_slice_of_full_series_and_prunes_days(spark):
     from tests.conftest import data_dir
     from talkpulse.plans import series
